@@ -94,6 +94,21 @@ def mark_similar_duplicates(tagged: DataFrame, threshold: float = 0.8) -> DataFr
     ).drop("_similar")
 
 
+def mark_exact_duplicates(tagged: DataFrame) -> DataFrame:
+    """Duplicate rule without a model: an earlier categorised item of the same run
+    and category has a byte-equal summary."""
+    first = (
+        tagged.where(F.col("categorised") & F.col("summary").isNotNull())
+        .groupBy("run_id", "raw_category", "summary")
+        .agg(F.min(F.struct("seq", "item_id")).alias("_first_copy"))
+    )
+    joined = tagged.join(first, ["run_id", "raw_category", "summary"], "left")
+    earlier = F.coalesce(F.struct("seq", "item_id") > F.col("_first_copy"), F.lit(False))
+    return joined.withColumn("has_known", F.col("categorised") & earlier).withColumn(
+        "is_duplicate", F.col("has_known")
+    ).drop("_first_copy")
+
+
 def mark_judged_duplicates(tagged: DataFrame) -> DataFrame:
     """The triage duplicate rule: the model says duplicate and an earlier summary exists.
 

@@ -27,7 +27,15 @@ from sifter.operators.tickets import feedback_tickets as _feedback_tickets
 from sifter.operators.tickets import impact_tickets as _impact_tickets
 from sifter.operators.tickets import run_log_entries as _run_log_entries
 from sifter.operators.tickets import ticket_payloads
+from sifter.operators.prompts import keyword_category_model
+from sifter.operators.prompts import model_input_text as _model_input_text
+from sifter.operators.prompts import prompt_map as _prompt_map
+from sifter.operators.scoring import NativeScorer, TextModels, holdout_rows
+from sifter.operators.scoring import severity_estimate as _severity
+from sifter.operators.scoring import summarize_first_words as _summarize
 from sifter.plans.jobs import report_sections, run_triage_job
+from sifter.streaming.jobs import feedback_stream_ingest as _feedback_stream_ingest
+from sifter.streaming.jobs import triage_event_stream as _triage_event_stream
 from sifter.plans.triage import Triage, TriageInputs
 from sifter.session import scratch_path
 from sifter.sinks.tables import write_run_log as _write_run_log
@@ -367,3 +375,119 @@ def triage_tweet_run(spark: SparkSession, root: str) -> DataFrame:
 
 def triage_all_channels(spark: SparkSession, root: str) -> DataFrame:
     return _triage_job(spark, root, ("playstore", "appstore", "twitter")).triaged
+
+
+def expected_sql() -> dict[str, str]:
+    """Plain-SQL statements of some jobs' results, for checking them independently."""
+    from sifter.plans import expected_sql as x
+
+    return {
+        "read_runs": x.RUNS_SQL,
+        "invalid_run_quarantine": x.INVALID_RUNS_SQL,
+        "feedback_union": x.FEEDBACK_SQL,
+        "limit_per_run": x.KEPT_SQL,
+        "latest_replies": x.LATEST_REPLIES_SQL,
+        "triage_all_channels": x.TRIAGED_ITEMS_SQL,
+        "disposition_counts": x.DISPOSITION_COUNTS_SQL,
+        "category_counts": x.CATEGORY_COUNTS_SQL,
+        "overall_sentiment": x.OVERALL_SENTIMENT_SQL,
+    }
+
+
+# --- trained and rule-based scorers ----------------------------------------
+
+def _labelled(spark, root):
+    return read_table(spark, root, "labelled_reviews")
+
+
+def _label_feedback(spark, root, label_fn, name):
+    """Label every feedback item with a trained model and write the labels (a step of each scorer job)."""
+    return write_table(label_fn(_feedback(spark, root).select("run_id", "item_id", "text")).drop("text"),
+                       scratch_path(spark, name))
+
+
+def moderation_classifier(spark: SparkSession, root: str) -> DataFrame:
+    labelled = _labelled(spark, root)
+    models = TextModels.fit(labelled, which=("moderation",))
+    _label_feedback(spark, root, models.moderation, "moderation_labels")
+    return models.moderation(holdout_rows(labelled).select("sample_id", "text")).select("sample_id", "moderation")
+
+
+def ai_text_classifier(spark: SparkSession, root: str) -> DataFrame:
+    labelled = _labelled(spark, root)
+    models = TextModels.fit(labelled, which=("ai",))
+    _label_feedback(spark, root, models.ai_probability, "ai_scores")
+    return models.ai_probability(holdout_rows(labelled).select("sample_id", "text")).select("sample_id", "ai_prob")
+
+
+def category_classifier(spark: SparkSession, root: str) -> DataFrame:
+    labelled = _labelled(spark, root)
+    models = TextModels.fit(labelled, which=("category",))
+    _label_feedback(spark, root, models.categorize, "category_labels")
+    return models.categorize(holdout_rows(labelled).select("sample_id", "text")).select("sample_id", "category")
+
+
+def sentiment_classifier(spark: SparkSession, root: str) -> DataFrame:
+    labelled = _labelled(spark, root)
+    models = TextModels.fit(labelled, which=("sentiment",))
+    t = _triage(spark, root)
+    scored_items = t.detailed.where((F.col("disposition") == "ticket") & (F.col("ticket_type") == "feedback"))
+    write_table(models.sentiment_score(scored_items.select("run_id", "item_id", "text")).drop("text"),
+                scratch_path(spark, "sentiment_scores"))
+    held = holdout_rows(labelled).where(F.col("sentiment").isNotNull()).select("sample_id", "text")
+    return models.sentiment_score(held).select("sample_id", "sentiment_type", "sentiment_score")
+
+
+def severity_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Rule-based impact and severity for every bug and feature-request ticket item."""
+    d = _triage(spark, root).detailed
+    items = d.where(F.col("disposition") == "ticket").where(F.col("ticket_type").isin("bug", "feature_request"))
+    return _severity(items.select("run_id", "item_id", F.col("ticket_type").alias("category"), "text")).select(
+        "run_id", "item_id", "category", "impact", "severity"
+    )
+
+
+def summarize_first_words(spark: SparkSession, root: str) -> DataFrame:
+    return _summarize(_feedback(spark, root))
+
+
+def triage_native_backend(spark: SparkSession, root: str) -> DataFrame:
+    """Whole triage with trained and rule-based scorers instead of recorded replies."""
+    inputs = TriageInputs.from_folder(spark, root)
+    models = TextModels.fit(_labelled(spark, root))
+    out = run_triage_job(inputs, scratch_path(spark, "native_triage"), scorer=NativeScorer(models))
+    return out.triaged
+
+
+def model_input_text(spark: SparkSession, root: str) -> DataFrame:
+    t = _triage(spark, root)
+    categories = t.scored.select("run_id", "item_id", "summary", "reason")
+    return _model_input_text(_feedback(spark, root), categories)
+
+
+def prompt_map(spark: SparkSession, root: str) -> DataFrame:
+    """Categorise every feedback item through the batched model call, here with the offline keyword model."""
+    items = _feedback(spark, root).select("run_id", "item_id", "title", "text")
+    system = "Label the review as bug, feature_request, question or feedback; answer with JSON."
+    out = _prompt_map(items, system, "{title}\n{text}", keyword_category_model())
+    return out.select("run_id", "item_id", "reply", "error")
+
+
+# --- streaming -------------------------------------------------------------
+
+def _landed_glob(root: str, name: str) -> str:
+    """A file-stream path for a landed table: a glob, so a single file or a folder of parts both work."""
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
+def triage_event_stream(spark: SparkSession, root: str) -> DataFrame:
+    inputs = TriageInputs.from_folder(spark, root)
+    base = scratch_path(spark, "event_stream")
+    return _triage_event_stream(spark, _landed_glob(root, "trigger_events"), inputs, f"{base}/out", f"{base}/checkpoint")
+
+
+def feedback_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    base = scratch_path(spark, "page_stream")
+    paths = {"playstore": _landed_glob(root, "playstore_pages"), "appstore": _landed_glob(root, "appstore_pages"),
+             "twitter": _landed_glob(root, "tweet_pages")}
+    return _feedback_stream_ingest(spark, paths, _events(spark, root), f"{base}/out", f"{base}/checkpoint")

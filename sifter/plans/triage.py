@@ -26,6 +26,7 @@ from sifter.operators.gates import (
     apply_first_gates,
     attach_tags,
     disposition,
+    mark_exact_duplicates,
     mark_judged_duplicates,
     mark_similar_duplicates,
     parse_replies,
@@ -147,10 +148,10 @@ class Triage:
     @cached_property
     def detailed(self) -> DataFrame:
         """Every kept item with its disposition and all enrichment columns."""
-        if getattr(self.scorer, "duplicate_rule", "judged") == "similar":
-            d = mark_similar_duplicates(self.scored)
-        else:
-            d = mark_judged_duplicates(self.scored)
+        rule = getattr(self.scorer, "duplicate_rule", "judged")
+        d = {"similar": mark_similar_duplicates, "exact": mark_exact_duplicates}.get(rule, mark_judged_duplicates)(
+            self.scored
+        )
         d = d.withColumn("disposition", disposition())
         d = d.withColumn("route", F.when(F.col("categorised") & ~F.col("is_duplicate"), route()))
         d = d.withColumn("category", F.when(F.col("reached_category"), F.col("raw_category")))
