@@ -15,7 +15,6 @@ from sifter.operators import aggregates as agg
 from sifter.operators import dedup
 from sifter.operators import digests as dig
 from sifter.operators import replies as rep
-from sifter.operators.limits import limit_per_run as _limit_per_run
 from sifter.operators.limits import most_recent_reviews as _most_recent
 from sifter.operators.limits import top_engagement_tweets as _top_tweets
 from sifter.operators.limits import top_rated_reviews as _top_rated
@@ -118,7 +117,7 @@ def feedback_union(spark: SparkSession, root: str) -> DataFrame:
 
 
 def limit_per_run(spark: SparkSession, root: str) -> DataFrame:
-    return _limit_per_run(_feedback(spark, root), _runs(spark, root))
+    return _triage(spark, root).kept
 
 
 def top_rated_reviews(spark: SparkSession, root: str, n: int = 10) -> DataFrame:

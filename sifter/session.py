@@ -11,25 +11,20 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared checkpoint folder of the session.
 
-    On a cluster this setting must point at storage every executor can reach.
-    Only a local session without the setting gets a scratch folder of its own,
-    and the choice is written back to the session so later calls agree.
+    Taken from the context's checkpoint directory or the ``spark.checkpoint.dir``
+    setting. On a cluster this must name storage every executor can reach; only
+    a local session without either gets a scratch folder of its own.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_CONF} is not set; point it at shared storage for this cluster"
-            )
+        if not (sc.master or "").startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at shared storage for this cluster")
         root = tempfile.mkdtemp(prefix="sifter-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
