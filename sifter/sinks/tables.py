@@ -57,21 +57,34 @@ def write_tickets(tickets: DataFrame, table_path: str, existing: DataFrame | Non
     return spark.read.schema(TICKET_SCHEMA).parquet(f"{table_path}/{batch}")
 
 
-def write_partitioned_by_run(rows: DataFrame, table_path: str, schema: str) -> None:
-    """Overwrite exactly the ``run_id`` partitions present in ``rows``; others stay."""
+def write_partitioned_by_run(rows: DataFrame, table_path: str, schema: str, files_per_run: int = 1,
+                             key: str | None = None) -> None:
+    """Overwrite exactly the ``run_id`` partitions present in ``rows``; others stay.
+
+    Rows are first clustered by run, so each run's partition gets at most
+    ``files_per_run`` files (its rows spread by a hash of ``key``) instead of
+    one file per task that happened to hold some of its rows. A table that
+    does not exist yet is simply appended to, which skips the staging and
+    renaming that replacing partitions needs.
+    """
     cols = [c.split()[0] for c in schema.split(", ")]
-    (
-        rows.select(*cols)
-        .sortWithinPartitions("run_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .parquet(table_path)
-    )
+    spark = rows.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    clustered = rows.select(*cols)
+    if files_per_run > 1 and key:
+        salt = F.pmod(F.xxhash64(F.col(key)), F.lit(files_per_run))
+        clustered = clustered.repartition(parts, F.col("run_id"), salt)
+    else:
+        clustered = clustered.repartition(parts, F.col("run_id"))
+    writer = clustered.write.partitionBy("run_id")
+    if _path_exists(spark, table_path):
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table_path)
+    else:
+        writer.mode("append").parquet(table_path)
 
 
 def write_run_log(entries: DataFrame, table_path: str) -> DataFrame:
-    write_partitioned_by_run(entries, table_path, LOG_SCHEMA)
+    write_partitioned_by_run(entries, table_path, LOG_SCHEMA, files_per_run=4, key="item_id")
     return read_or_empty(entries.sparkSession, table_path, LOG_SCHEMA)
 
 
