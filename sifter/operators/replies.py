@@ -109,3 +109,27 @@ def reply_error_report(replies: DataFrame) -> DataFrame:
         F.count_if(F.col("reply").isNotNull() & ~parseable(F.col("reply"))).alias("n_unparseable"),
         F.count_if(F.col("attempts") > 1).alias("n_retried"),
     )
+
+
+def reply_usage_by_model(replies: DataFrame) -> DataFrame:
+    """Per model and task: calls made, keys served, calls that failed and keys never answered.
+
+    A call is one (run, item, task, attempt); rows logged twice count once.
+    Useful for budgeting hosted-model use and spotting a failing model.
+    """
+    calls = replies.groupBy("run_id", "item_id", "task", "attempt").agg(
+        F.max("model").alias("model"),
+        F.max(F.col("reply").isNotNull().cast("int")).alias("answered"),
+    )
+    keys = calls.groupBy("model", "task", "run_id", "item_id").agg(
+        F.count(F.lit(1)).alias("n_calls"),
+        F.sum(1 - F.col("answered")).alias("n_failed"),
+        F.max("answered").alias("key_answered"),
+    )
+    return keys.groupBy("model", "task").agg(
+        F.sum("n_calls").cast("bigint").alias("calls"),
+        F.count(F.lit(1)).alias("keys"),
+        F.sum("n_failed").cast("bigint").alias("failed_calls"),
+        F.count_if(F.col("key_answered") == 0).alias("unanswered_keys"),
+        F.count_if(F.col("n_calls") > 1).alias("retried_keys"),
+    )

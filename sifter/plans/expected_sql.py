@@ -243,3 +243,17 @@ SELECT run_id, CASE WHEN fb > 0 THEN coalesce(s, 0) / fb END AS overall,
   CASE WHEN n_scored > 0 THEN s / n_scored END AS avg_scored, n_scored
 FROM per_run
 """
+
+REPLY_USAGE_SQL = r"""
+WITH calls AS (
+  SELECT run_id, item_id, task, attempt, max(model) AS model, max(CASE WHEN reply IS NOT NULL THEN 1 ELSE 0 END) AS answered
+  FROM model_replies GROUP BY ALL
+),
+keys AS (
+  SELECT model, task, run_id, item_id, count(*) AS n_calls, sum(1 - answered) AS n_failed, max(answered) AS key_answered
+  FROM calls GROUP BY ALL
+)
+SELECT model, task, sum(n_calls) AS calls, count(*) AS keys, sum(n_failed) AS failed_calls,
+  count(*) FILTER (WHERE key_answered = 0) AS unanswered_keys, count(*) FILTER (WHERE n_calls > 1) AS retried_keys
+FROM keys GROUP BY ALL
+"""

@@ -170,6 +170,10 @@ def reply_error_report(spark: SparkSession, root: str) -> DataFrame:
     return rep.reply_error_report(_replies(spark, root))
 
 
+def reply_usage_by_model(spark: SparkSession, root: str) -> DataFrame:
+    return rep.reply_usage_by_model(_replies(spark, root))
+
+
 # --- gates and duplicates --------------------------------------------------
 
 def gate_moderation(spark: SparkSession, root: str) -> DataFrame:
@@ -386,6 +390,7 @@ def expected_sql() -> dict[str, str]:
         "feedback_union": x.FEEDBACK_SQL,
         "limit_per_run": x.KEPT_SQL,
         "latest_replies": x.LATEST_REPLIES_SQL,
+        "reply_usage_by_model": x.REPLY_USAGE_SQL,
         "triage_all_channels": x.TRIAGED_ITEMS_SQL,
         "disposition_counts": x.DISPOSITION_COUNTS_SQL,
         "category_counts": x.CATEGORY_COUNTS_SQL,

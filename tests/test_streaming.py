@@ -23,9 +23,9 @@ def _land_events_in_order(spark, root, folder, parts=3):
         os.rename(f"{folder}/part{k}/{src}", f"{folder}/landed-{k}.parquet")
 
 
-def test_event_stream_equals_batch_and_resumes(spark, sf001):
+def test_event_stream_equals_batch_and_resumes(spark, sf001, tmp_path):
     base = scratch_path(spark, "stream-test")
-    landing = f"{base}/landing"
+    landing = str(tmp_path / "landing")
     os.makedirs(landing)
     _land_events_in_order(spark, sf001, landing)
     inputs = TriageInputs.from_folder(spark, sf001)

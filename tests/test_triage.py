@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from sifter.plans import queries as q
 from tests.conftest import duck, rows_of, sql_rows
 
-SQL_CHECKED = ["feedback_union", "limit_per_run", "latest_replies", "triage_all_channels", "disposition_counts",
-               "category_counts", "overall_sentiment"]
+SQL_CHECKED = ["feedback_union", "limit_per_run", "latest_replies", "reply_usage_by_model", "triage_all_channels",
+               "disposition_counts", "category_counts", "overall_sentiment"]
 
 
 @pytest.mark.parametrize("name", SQL_CHECKED)
