@@ -22,16 +22,18 @@ DEFAULT_BUCKETS = 64
 
 
 def limit_per_run(feedback: DataFrame, runs: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Keep, per valid run, its ``row_limit`` items of lowest ``(seq, item_id)``."""
+    """Keep, per valid run, its ``row_limit`` items of lowest ``(seq, item_id)``.
+
+    Candidates are found on the narrow (run, item, seq) projection; the items
+    themselves are read once and kept by comparing with their run's last kept
+    position.
+    """
     limits = runs.where(F.col("valid")).select("run_id", "row_limit")
-    rows = feedback.join(limits, "run_id")
-    unlimited = rows.where(F.col("row_limit").isNull()).drop("row_limit")
-    limited = rows.where(F.col("row_limit").isNotNull())
-    key = F.struct(F.col("seq"), F.col("item_id"))
+    keys = feedback.select("run_id", "item_id", "seq").join(limits.where(F.col("row_limit").isNotNull()), "run_id")
     bucket = F.pmod(F.xxhash64("item_id"), F.lit(buckets))
     in_bucket = Window.partitionBy("run_id", "_bucket").orderBy("seq", "item_id")
     candidates = (
-        limited.select("run_id", "item_id", "seq", "row_limit", bucket.alias("_bucket"))
+        keys.withColumn("_bucket", bucket)
         .withColumn("_rn", F.row_number().over(in_bucket))
         .where(F.col("_rn") <= F.col("row_limit"))
     )
@@ -42,8 +44,13 @@ def limit_per_run(feedback: DataFrame, runs: DataFrame, buckets: int = DEFAULT_B
         .groupBy("run_id")
         .agg(F.max(F.struct("seq", "item_id")).alias("_last"))
     )
-    kept = limited.join(last_kept, "run_id").where(key <= F.col("_last")).drop("row_limit", "_last")
-    return unlimited.unionByName(kept)
+    per_run = limits.join(last_kept, "run_id", "left")
+    key = F.struct(F.col("seq"), F.col("item_id"))
+    return (
+        feedback.join(per_run, "run_id")
+        .where(F.col("row_limit").isNull() | (key <= F.col("_last")))
+        .drop("row_limit", "_last")
+    )
 
 
 def top_n(items: DataFrame, n: int, order_cols: list, out_cols: list[str]) -> DataFrame:

@@ -69,6 +69,8 @@ def write_partitioned_by_run(rows: DataFrame, table_path: str, schema: str, file
     """
     cols = [c.split()[0] for c in schema.split(", ")]
     spark = rows.sparkSession
+    # An explicit count keeps the file writes spread over as many tasks as the
+    # session's shuffle width; coalescing would serialise one file per run in few tasks.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     clustered = rows.select(*cols)
     if files_per_run > 1 and key:
