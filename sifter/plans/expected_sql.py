@@ -257,3 +257,158 @@ SELECT model, task, sum(n_calls) AS calls, count(*) AS keys, sum(n_failed) AS fa
   count(*) FILTER (WHERE key_answered = 0) AS unanswered_keys, count(*) FILTER (WHERE n_calls > 1) AS retried_keys
 FROM keys GROUP BY ALL
 """
+
+
+def _with(select: str) -> str:
+    """The triage CTEs followed by ``select`` (which may add CTEs of its own after a comma)."""
+    return "WITH " + TRIAGE_CTES + select
+
+
+RUN_TAGS_SQL = _with("SELECT run_id, category, tag_id FROM run_tag")
+
+DEDUP_EVENTS_SQL = r"""
+SELECT run_id, arg_min(event_id, received_at) AS event_id, min(received_at) AS first_received_at,
+  max(received_at) AS last_received_at, count(*) AS deliveries
+FROM trigger_events GROUP BY run_id
+"""
+
+SCAN_PLAYSTORE_SQL = _with(r"""
+SELECT run_id, r.id AS item_id, (epoch_us(fetched_at) // 1000 - 1577836800000) * 4194304 + pos AS seq,
+  r.url AS url, r.title AS title, r.text AS text, r.userName AS author, r.score AS rating, r.date AS posted_at,
+  CAST(r.thumbsUp AS BIGINT) AS engagement
+FROM (
+  SELECT pg.run_id, pg.fetched_at, unnest(pg.data) AS r, unnest(generate_series(0, len(pg.data) - 1)) AS pos
+  FROM playstore_pages pg JOIN valid_runs v ON pg.run_id = v.run_id AND v.channel = 'playstore' AND pg.target = v.target
+) WHERE r.id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY run_id, item_id ORDER BY seq, url, title, text, author) = 1
+""")
+
+SCAN_APPSTORE_SQL = _with(r"""
+SELECT run_id, r.id AS item_id, CAST(page AS BIGINT) * 4294967296 + pos AS seq, page, r.url AS url, r.title AS title,
+  r.text AS text, r.userName AS author, r.rating AS rating, r.updated AS posted_at
+FROM (
+  SELECT pg.run_id, pg.page, unnest(pg.data) AS r, unnest(generate_series(0, len(pg.data) - 1)) AS pos
+  FROM appstore_pages pg JOIN valid_runs v ON pg.run_id = v.run_id AND v.channel = 'appstore' AND pg.target = v.target
+  WHERE pg.status = 200 AND pg.country = 'in'
+) WHERE r.id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY run_id, item_id ORDER BY seq, url, title, text, author) = 1
+""")
+
+SCAN_TWEETS_SQL = _with(r"""
+SELECT run_id, t.tweet_id AS item_id, (epoch_us(fetched_at) // 1000 - 1577836800000) * 4194304 + pos AS seq,
+  t.text AS text, t.user.username AS username, t.media_url AS media_url, t.creation_date AS posted_at,
+  t.favorite_count AS favorite_count, t.retweet_count AS retweet_count, t.reply_count AS reply_count
+FROM (
+  SELECT pg.run_id, pg.fetched_at, unnest(pg.results) AS t, unnest(generate_series(0, len(pg.results) - 1)) AS pos
+  FROM tweet_pages pg JOIN valid_runs v ON pg.run_id = v.run_id AND v.channel = 'twitter' AND pg.target = v.target
+) WHERE t.tweet_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY run_id, item_id ORDER BY seq, text, username) = 1
+""")
+
+NORMALIZE_REVIEWS_SQL = _with("SELECT * FROM feedback WHERE channel IN ('playstore', 'appstore')")
+NORMALIZE_TWEETS_SQL = _with("SELECT * FROM feedback WHERE channel = 'twitter'")
+
+GATE_MODERATION_SQL = _with("SELECT run_id, item_id, rejection FROM triaged")
+GATE_AI_SQL = _with("SELECT run_id, item_id, ai_prob, ai_rejected AS rejected FROM triaged WHERE rejection IS NULL")
+ATTACH_TAGS_SQL = _with(
+    "SELECT run_id, item_id, raw_category AS category, summary, matched_tag AS tag_id FROM triaged WHERE reached"
+)
+GATE_CATEGORY_SQL = _with("SELECT run_id, item_id, NOT is_categorised AS uncategorized FROM triaged WHERE reached")
+DUPLICATES_JUDGED_SQL = _with("SELECT run_id, item_id, is_duplicate FROM triaged WHERE is_categorised")
+ROUTE_CATEGORY_SQL = _with(r"""
+SELECT run_id, item_id, raw_category AS category,
+  CASE WHEN raw_category IN ('bug', 'feature_request') THEN 'impact' WHEN raw_category = 'feedback' THEN 'sentiment'
+    ELSE 'none' END AS route
+FROM triaged WHERE is_categorised AND NOT is_duplicate
+""")
+DUPLICATES_EXACT_SQL = _with(r"""
+SELECT c.run_id, c.item_id,
+  (SELECT e.item_id FROM triaged e
+   WHERE e.run_id = c.run_id AND e.raw_category = c.raw_category AND e.is_categorised AND e.summary = c.summary
+     AND (e.seq < c.seq OR (e.seq = c.seq AND e.item_id < c.item_id))
+   ORDER BY e.seq, e.item_id LIMIT 1) AS duplicate_of
+FROM triaged c WHERE c.is_categorised
+""")
+
+REJECTION_COUNTS_SQL = _with(r"""
+SELECT v.run_id,
+  count(t.item_id) FILTER (WHERE t.disposition = 'spam') AS spam,
+  count(t.item_id) FILTER (WHERE t.disposition = 'nsfw') AS nsfw,
+  count(t.item_id) FILTER (WHERE t.disposition = 'duplicate') AS duplicate,
+  count(t.item_id) FILTER (WHERE t.disposition = 'ai_generated') AS ai_generated
+FROM valid_runs v LEFT JOIN triaged t ON t.run_id = v.run_id GROUP BY ALL
+""")
+
+TRIAGE_FUNNEL_SQL = _with(r"""
+SELECT v.run_id,
+  (SELECT count(*) FROM feedback f WHERE f.run_id = v.run_id) AS fetched,
+  count(t.item_id) AS kept,
+  count(t.item_id) FILTER (WHERE t.rejection IS NULL) AS after_moderation,
+  count(t.item_id) FILTER (WHERE t.reached) AS after_ai,
+  count(t.item_id) FILTER (WHERE t.is_categorised) AS after_category,
+  count(t.item_id) FILTER (WHERE t.is_categorised AND NOT t.is_duplicate) AS after_duplicates,
+  count(t.item_id) FILTER (WHERE t.disposition = 'ticket') AS tickets
+FROM valid_runs v LEFT JOIN triaged t ON t.run_id = v.run_id GROUP BY ALL
+""")
+
+SUMMARY_LISTS_SQL = _with(r"""
+SELECT run_id, raw_category AS category,
+  CASE WHEN raw_category = 'question' THEN string_agg(summary, E'\n' ORDER BY seq, item_id)
+    ELSE string_agg(summary, E'\n\n' ORDER BY seq, item_id) END AS summaries,
+  count(*) AS n
+FROM triaged WHERE is_categorised AND summary IS NOT NULL
+  AND raw_category IN ('feedback', 'bug', 'feature_request', 'question')
+GROUP BY run_id, raw_category
+""")
+
+RUN_LOG_SQL = _with(r"""
+SELECT t.run_id, t.item_id, v.object_id,
+  CASE t.disposition
+    WHEN 'ticket' THEN 'Created ticket: <' || CAST(t.run_id AS VARCHAR) || ':' || t.item_id
+      || '> and it is categorized as ' || t.category
+    WHEN 'uncategorized' THEN 'Review doesn''t fit into any category for ' || t.item_id || '. Skipping ticket creation.'
+    ELSE 'Similar issue already flagged for ' || t.item_id || '. Skipping ticket creation.' END AS body,
+  v.run_ts + INTERVAL 1 MINUTE AS expires_at
+FROM triaged t JOIN valid_runs v ON v.run_id = t.run_id
+WHERE t.disposition IN ('ticket', 'uncategorized', 'duplicate')
+""")
+
+SUMMARIZE_FIRST_WORDS_SQL = _with(r"""
+SELECT run_id, item_id,
+  array_to_string(list_slice(regexp_extract_all(coalesce(text, ''), '[^ \t\r\n]+'), 1, 20), ' ') AS summary,
+  CAST(len(list_slice(regexp_extract_all(coalesce(text, ''), '[^ \t\r\n]+'), 1, 20)) AS INTEGER) AS n_words
+FROM feedback
+""")
+
+TOP_RATED_SQL = SCAN_PLAYSTORE_SQL.replace("WITH ", "WITH scanned AS (WITH ", 1) + r""")
+SELECT run_id, CAST(rank AS INTEGER) AS rank, item_id, rating, engagement FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY rating DESC NULLS LAST, engagement DESC NULLS LAST,
+    seq, item_id) AS rank FROM scanned
+) WHERE rank <= 10
+"""
+
+PAGE_FAILURES_SQL = _with(r""", failures AS (
+SELECT 'playstore' AS channel, p.run_id, CAST(NULL AS INTEGER) AS page,
+  CASE WHEN v.run_id IS NULL THEN 'invalid_run' WHEN p.target IS NULL OR p.target <> v.target THEN 'target_mismatch'
+    WHEN p.data IS NULL THEN 'missing_response'
+    WHEN NOT coalesce(list_bool_or(list_transform(p.data, lambda e: e.id IS NOT NULL)), false) THEN 'empty_page'
+  END AS reason
+FROM playstore_pages p LEFT JOIN (SELECT * FROM valid_runs WHERE channel = 'playstore') v ON v.run_id = p.run_id
+UNION ALL
+SELECT 'appstore', p.run_id, p.page,
+  CASE WHEN v.run_id IS NULL THEN 'invalid_run' WHEN p.target IS NULL OR p.target <> v.target THEN 'target_mismatch'
+    WHEN p.country <> 'in' THEN 'other_country' WHEN p.status <> 200 THEN 'status_' || CAST(p.status AS VARCHAR)
+    WHEN p.data IS NULL THEN 'missing_response'
+    WHEN NOT coalesce(list_bool_or(list_transform(p.data, lambda e: e.id IS NOT NULL)), false) THEN 'empty_page'
+  END
+FROM appstore_pages p LEFT JOIN (SELECT * FROM valid_runs WHERE channel = 'appstore') v ON v.run_id = p.run_id
+UNION ALL
+SELECT 'twitter', p.run_id, CAST(NULL AS INTEGER),
+  CASE WHEN v.run_id IS NULL THEN 'invalid_run' WHEN p.target IS NULL OR p.target <> v.target THEN 'target_mismatch'
+    WHEN p.results IS NULL THEN 'missing_response'
+    WHEN NOT coalesce(list_bool_or(list_transform(p.results, lambda e: e.tweet_id IS NOT NULL)), false) THEN 'empty_page'
+  END
+FROM tweet_pages p LEFT JOIN (SELECT * FROM valid_runs WHERE channel = 'twitter') v ON v.run_id = p.run_id
+)
+SELECT channel, run_id, page, reason FROM failures WHERE reason IS NOT NULL
+""")

@@ -395,6 +395,27 @@ def expected_sql() -> dict[str, str]:
         "disposition_counts": x.DISPOSITION_COUNTS_SQL,
         "category_counts": x.CATEGORY_COUNTS_SQL,
         "overall_sentiment": x.OVERALL_SENTIMENT_SQL,
+        "run_tags": x.RUN_TAGS_SQL,
+        "dedup_trigger_events": x.DEDUP_EVENTS_SQL,
+        "scan_playstore": x.SCAN_PLAYSTORE_SQL,
+        "scan_appstore": x.SCAN_APPSTORE_SQL,
+        "scan_tweets": x.SCAN_TWEETS_SQL,
+        "normalize_reviews": x.NORMALIZE_REVIEWS_SQL,
+        "normalize_tweets": x.NORMALIZE_TWEETS_SQL,
+        "gate_moderation": x.GATE_MODERATION_SQL,
+        "gate_ai_text": x.GATE_AI_SQL,
+        "attach_tags": x.ATTACH_TAGS_SQL,
+        "gate_category": x.GATE_CATEGORY_SQL,
+        "duplicates_judged": x.DUPLICATES_JUDGED_SQL,
+        "duplicates_exact": x.DUPLICATES_EXACT_SQL,
+        "route_category": x.ROUTE_CATEGORY_SQL,
+        "rejection_counts": x.REJECTION_COUNTS_SQL,
+        "triage_funnel": x.TRIAGE_FUNNEL_SQL,
+        "summary_lists": x.SUMMARY_LISTS_SQL,
+        "run_log_entries": x.RUN_LOG_SQL,
+        "summarize_first_words": x.SUMMARIZE_FIRST_WORDS_SQL,
+        "top_rated_reviews": x.TOP_RATED_SQL,
+        "page_fetch_failures": x.PAGE_FAILURES_SQL,
     }
 
 

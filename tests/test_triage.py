@@ -7,7 +7,11 @@ from sifter.plans import queries as q
 from tests.conftest import duck, rows_of, sql_rows
 
 SQL_CHECKED = ["feedback_union", "limit_per_run", "latest_replies", "reply_usage_by_model", "triage_all_channels",
-               "disposition_counts", "category_counts", "overall_sentiment"]
+               "disposition_counts", "category_counts", "overall_sentiment", "run_tags", "dedup_trigger_events",
+               "scan_playstore", "scan_appstore", "scan_tweets", "gate_moderation", "gate_ai_text", "attach_tags",
+               "gate_category", "duplicates_exact", "duplicates_judged", "route_category", "rejection_counts",
+               "triage_funnel", "summary_lists", "run_log_entries", "summarize_first_words", "top_rated_reviews",
+               "page_fetch_failures"]
 
 
 @pytest.mark.parametrize("name", SQL_CHECKED)
