@@ -142,8 +142,13 @@ class Triage:
 
     @cached_property
     def scored(self) -> DataFrame:
-        """Kept items with scoring columns, gates 1-3 and the tag lookup."""
-        return attach_tags(apply_first_gates(self.scorer.score(self.kept), self.ai_threshold), self.tags)
+        """Kept items with scoring columns, gates 1-3 and the tag lookup, materialised.
+
+        The duplicate rule aggregates over this table and joins the result back
+        to it; materialising it means the reply log is joined and parsed once
+        rather than once per branch.
+        """
+        return materialize(attach_tags(apply_first_gates(self.scorer.score(self.kept), self.ai_threshold), self.tags))
 
     @cached_property
     def detailed(self) -> DataFrame:
