@@ -1,7 +1,7 @@
 """Typed fields extracted from model replies, with the documented defaults.
 
 Each extractor is a set of column expressions over a reply column, so the
-same code serves the per-contract reply views and the triage pipeline.
+same code serves the per-task reply views and the triage pipeline.
 """
 
 from __future__ import annotations

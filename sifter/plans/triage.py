@@ -167,7 +167,7 @@ class Triage:
         return d
 
     def triaged(self) -> DataFrame:
-        """The contract view: one row per kept item with its disposition."""
+        """One row per kept item with its disposition, category, tag and ticket type."""
         return self.detailed.select("run_id", "channel", *TRIAGE_COLUMNS[1:])
 
     @cached_property
