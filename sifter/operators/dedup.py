@@ -39,24 +39,63 @@ def _key() -> Column:
     return F.struct("seq", "item_id")
 
 
-def known_summaries(items: DataFrame, lookback: int = 100) -> DataFrame:
+def known_summaries(items: DataFrame, lookback: int = 100, chunks: int | None = None) -> DataFrame:
     """The latest ``lookback`` earlier summaries of each item's run and category, concatenated.
 
-    ``idx`` counts non-null summaries up to each row, so a range frame over
-    ``idx`` selects exactly the previous ``lookback`` non-null summaries
-    whatever the number of NULL-summary rows in between.
+    A run and category may hold a large share of all items, so it is not
+    processed as one window partition. Items are range-partitioned on
+    ``(run, category, seq, item_id)`` into ``chunks`` contiguous chunks; a
+    group spanning several chunks is split between them. Each row's position
+    among the group's non-null summaries (``idx``) is its running count inside
+    its chunk plus the counts of the group's earlier chunks. Each chunk then
+    receives, as context rows, the at most ``lookback`` non-null summaries
+    that precede it, found by a join on position buckets of ``lookback``
+    rows, and a range frame over ``idx`` inside the chunk picks each row's
+    earlier summaries. Work and shuffle stay proportional to the items plus
+    chunks x lookback.
     """
-    part = Window.partitionBy("run_id", "category")
-    running = part.orderBy("seq", "item_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    x = items.withColumn("idx", F.count("summary").over(running))
-    by_idx = part.orderBy("idx")
+    if lookback < 1:
+        raise ValueError("lookback must be at least 1")
+    spark = items.sparkSession
+    parts = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["run_id", "category"]
+    x = items.select("run_id", "category", "item_id", "seq", "summary").repartitionByRange(
+        parts, "run_id", "category", "seq", "item_id"
+    )
+    x = materialize(x.withColumn("_chunk", F.spark_partition_id()))
+    in_chunk = Window.partitionBy("_chunk", *keys).orderBy("seq", "item_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    x = x.withColumn("_local", F.count("summary").over(in_chunk))
+    counts = x.groupBy(*keys, "_chunk").agg(F.count("summary").alias("_n"))
+    earlier_chunks = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier_chunks), F.lit(0)).cast("bigint"))
+    x = x.join(offsets.select(*keys, "_chunk", "_offset"), [*keys, "_chunk"]).withColumn(
+        "idx", F.col("_offset") + F.col("_local")
+    )
+
+    def bucket_of(c):
+        return F.floor((c - 1) / F.lit(lookback)).cast("bigint")
+
+    present = x.where(F.col("summary").isNotNull()).select(*keys, "idx", "summary", bucket_of(F.col("idx")).alias("_b"))
+    starts = offsets.where(F.col("_offset") > 0).withColumn(
+        "_lo", F.greatest(F.lit(1).cast("bigint"), F.col("_offset") - F.lit(lookback - 1))
+    )
+    starts = starts.withColumn("_b", F.explode(F.array_distinct(F.array(bucket_of(F.col("_lo")),
+                                                                          bucket_of(F.col("_offset"))))))
+    context = starts.join(present, [*keys, "_b"]).where(
+        (F.col("idx") >= F.col("_lo")) & (F.col("idx") <= F.col("_offset"))
+    ).select(*keys, "_chunk", "idx", "summary", F.lit(None).cast("string").alias("item_id"),
+             F.lit(True).alias("_context"))
+    rows = x.select(*keys, "_chunk", "idx", "summary", "item_id", F.lit(False).alias("_context")).unionByName(context)
+    by_idx = Window.partitionBy("_chunk", *keys).orderBy("idx")
     before_own = F.collect_list("summary").over(by_idx.rangeBetween(-lookback, -1))
-    before_null = F.collect_list("summary").over(by_idx.rangeBetween(-(lookback - 1), 0)) if lookback > 0 else F.array()
-    known = F.when(F.col("summary").isNotNull(), before_own).otherwise(before_null)
-    return x.select(
+    before_missing = F.collect_list("summary").over(by_idx.rangeBetween(-(lookback - 1), 0))
+    known = F.when(F.col("summary").isNotNull(), before_own).otherwise(before_missing)
+    return rows.select("run_id", "item_id", "_context", known.alias("_known")).where(~F.col("_context")).select(
         "run_id", "item_id",
-        F.array_join(known, "").alias("known"),
-        F.size(known).cast("int").alias("n_known"),
+        F.array_join("_known", "").alias("known"),
+        F.size("_known").cast("int").alias("n_known"),
     )
 
 

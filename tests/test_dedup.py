@@ -117,3 +117,17 @@ def test_known_summaries_skip_missing_and_respect_lookback(spark):
 def test_pairs_brute_force_helper_is_consistent():
     rows = [("r", "c", str(i), i, " ".join(w)) for i, w in enumerate(itertools.permutations("abc", 2))]
     assert len(brute_similar(rows, 0.3)) == len(rows)
+
+
+@pytest.mark.parametrize("lookback,chunks", [(3, 8), (250, 16)])
+def test_known_summaries_split_a_hot_group_across_chunks(spark, lookback, chunks):
+    # Made-up items: one run and category far larger than a chunk, with missing summaries.
+    rows = [("hot", "bug", f"h{k}", (k * 7919) % 5000, None if k % 4 == 0 else f"s{k}|") for k in range(1200)]
+    rows += [("small", "bug", "x1", 1, "a"), ("small", "bug", "x2", 2, None)]
+    got = {(r.run_id, r.item_id): (r.known, r.n_known)
+           for r in dedup.known_summaries(_items(spark, rows), lookback=lookback, chunks=chunks).collect()}
+    for run in ("hot", "small"):
+        group = sorted((r for r in rows if r[0] == run), key=lambda r: (r[3], r[2]))
+        for i, r in enumerate(group):
+            earlier = [x[4] for x in group[:i] if x[4] is not None][-lookback:]
+            assert got[(run, r[2])] == ("".join(earlier), len(earlier))
