@@ -122,7 +122,8 @@ def scan_tweets(pages: DataFrame, runs: DataFrame) -> DataFrame:
     return _first_per_item(rows, rows.columns)
 
 
-def _page_failures(pages: DataFrame, runs: DataFrame, channel: str, array_col: str, id_field: str) -> DataFrame:
+def channel_page_failures(pages: DataFrame, runs: DataFrame, channel: str, array_col: str, id_field: str) -> DataFrame:
+    """Page rows of one channel's table that yield no item, with the first reason that applies."""
     keys = valid_runs(runs, channel).select("run_id", F.col("target").alias("_run_target"), F.lit(True).alias("_ok"))
     page = F.col("page") if "page" in pages.columns else F.lit(None).cast("int")
     has_item = F.exists(F.col(array_col), lambda e: e[id_field].isNotNull())
@@ -146,7 +147,7 @@ def _page_failures(pages: DataFrame, runs: DataFrame, channel: str, array_col: s
 def page_fetch_failures(playstore: DataFrame, appstore: DataFrame, tweets: DataFrame, runs: DataFrame) -> DataFrame:
     """Every landed page row that yields no feedback, with the first reason that applies."""
     return (
-        _page_failures(playstore, runs, "playstore", "data", "id")
-        .unionByName(_page_failures(appstore, runs, "appstore", "data", "id"))
-        .unionByName(_page_failures(tweets, runs, "twitter", "results", "tweet_id"))
+        channel_page_failures(playstore, runs, "playstore", "data", "id")
+        .unionByName(channel_page_failures(appstore, runs, "appstore", "data", "id"))
+        .unionByName(channel_page_failures(tweets, runs, "twitter", "results", "tweet_id"))
     )

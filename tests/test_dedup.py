@@ -3,7 +3,6 @@
 import itertools
 
 import pytest
-from pyspark.sql import functions as F
 
 from sifter.operators import dedup
 from sifter.plans import queries as q

@@ -3,7 +3,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from sifter.plans import expected_sql as x
 from sifter.plans import queries as q
 from sifter.sources.events import parse_row_limit
 from tests.conftest import duck, rows_of, sql_rows
