@@ -46,20 +46,44 @@ def category_counts(triaged: DataFrame, runs: DataFrame) -> DataFrame:
     return _per_valid_run(runs, counts, list(STANDARD_CATEGORIES)).select("run_id", *STANDARD_CATEGORIES)
 
 
-def summary_lists(triaged: DataFrame, runs: DataFrame) -> DataFrame:
+def summary_lists(triaged: DataFrame, runs: DataFrame, chunks: int | None = None) -> DataFrame:
     """Per run and category, the counted summaries in arrival order, as digest input.
 
-    The output is one string per group by definition; it is built by sorting
-    the group's (seq, item_id, summary) entries inside the aggregation.
+    The result is one string per group by definition, but the group is not
+    gathered and sorted in one task: entries are range-partitioned on
+    ``(run, category, seq, item_id)`` into ``chunks`` contiguous pieces, each
+    piece is sorted and joined where it lies, and only the at most ``chunks``
+    joined pieces of a group are put together in order at the end.
     """
+    spark = triaged.sparkSession
+    parts = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counted = counted_for_category(triaged).join(runs.where(F.col("valid")).select("run_id"), "run_id", "left_semi")
-    grouped = counted.groupBy("run_id", F.col("raw_category").alias("category")).agg(
+    entries = counted.select("run_id", F.col("raw_category").alias("category"), "seq", "item_id", "summary")
+    entries = entries.repartitionByRange(parts, "run_id", "category", "seq", "item_id").withColumn(
+        "_chunk", F.spark_partition_id()
+    )
+
+    def joined(texts):
+        return F.when(F.col("category") == "question", F.array_join(texts, "\n")).otherwise(
+            F.array_join(texts, "\n\n")
+        )
+
+    pieces = entries.groupBy("run_id", "category", "_chunk").agg(
         F.array_sort(F.collect_list(F.struct("seq", "item_id", "summary"))).alias("_entries"),
-        F.count(F.lit(1)).alias("n"),
+        F.count(F.lit(1)).alias("_n"),
+    ).select(
+        "run_id", "category",
+        F.struct(F.col("_entries")[0]["seq"].alias("seq"), F.col("_entries")[0]["item_id"].alias("item_id"),
+                 joined(F.transform("_entries", lambda e: e["summary"])).alias("text")).alias("_piece"),
+        "_n",
+    )
+    grouped = pieces.groupBy("run_id", "category").agg(
+        F.array_sort(F.collect_list("_piece")).alias("_pieces"), F.sum("_n").alias("n")
+    )
+    return grouped.select(
+        "run_id", "category", joined(F.transform("_pieces", lambda p: p["text"])).alias("summaries"),
+        F.col("n").cast("bigint").alias("n"),
     )
-    texts = F.transform("_entries", lambda e: e["summary"])
-    joined = F.when(F.col("category") == "question", F.array_join(texts, "\n")).otherwise(F.array_join(texts, "\n\n"))
-    return grouped.select("run_id", "category", joined.alias("summaries"), "n")
 
 
 def overall_sentiment(triaged: DataFrame, runs: DataFrame) -> DataFrame:
