@@ -150,7 +150,23 @@ parsed AS (
     CASE WHEN json_type(sent_j, '$.score') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(sent_j, '$.score') AS DOUBLE)
       WHEN json_type(sent_j, '$.score') = 'VARCHAR'
         AND regexp_full_match(trim(json_extract_string(sent_j, '$.score')), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
-        THEN CAST(trim(json_extract_string(sent_j, '$.score')) AS DOUBLE) END AS sentiment_score
+        THEN CAST(trim(json_extract_string(sent_j, '$.score')) AS DOUBLE) END AS sentiment_score,
+    coalesce(CASE WHEN json_type(sent_j, '$.type') = 'VARCHAR' THEN json_extract_string(sent_j, '$.type') END, '')
+      AS sentiment_type,
+    coalesce(CASE WHEN json_type(bug_j, '$.impact') = 'VARCHAR' THEN json_extract_string(bug_j, '$.impact') END, '')
+      AS bug_impact,
+    coalesce(CASE WHEN json_type(feat_j, '$.impact') = 'VARCHAR' THEN json_extract_string(feat_j, '$.impact') END, '')
+      AS feature_impact,
+    coalesce(least(greatest(CASE WHEN json_type(bug_j, '$.severity') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+        THEN CAST(json_extract(bug_j, '$.severity') AS DOUBLE)
+      WHEN json_type(bug_j, '$.severity') = 'VARCHAR'
+        AND regexp_full_match(trim(json_extract_string(bug_j, '$.severity')), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+        THEN CAST(trim(json_extract_string(bug_j, '$.severity')) AS DOUBLE) END, 0), 10), 0) AS bug_severity,
+    coalesce(least(greatest(CASE WHEN json_type(feat_j, '$.severity') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+        THEN CAST(json_extract(feat_j, '$.severity') AS DOUBLE)
+      WHEN json_type(feat_j, '$.severity') = 'VARCHAR'
+        AND regexp_full_match(trim(json_extract_string(feat_j, '$.severity')), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+        THEN CAST(trim(json_extract_string(feat_j, '$.severity')) AS DOUBLE) END, 0), 10), 0) AS feature_severity
   FROM kept k LEFT JOIN item_reply r USING (run_id, item_id)
 ),
 gated AS (
@@ -412,3 +428,34 @@ FROM tweet_pages p LEFT JOIN (SELECT * FROM valid_runs WHERE channel = 'twitter'
 )
 SELECT channel, run_id, page, reason FROM failures WHERE reason IS NOT NULL
 """)
+
+# Shortest decimal form without a trailing '.0', as tickets print numbers.
+_NUM = "CASE WHEN {x} = floor({x}) AND abs({x}) < 1e21 THEN CAST(CAST({x} AS HUGEINT) AS VARCHAR) ELSE CAST({x} AS VARCHAR) END"
+_PROVENANCE = (
+    "CASE channel WHEN 'playstore' THEN 'Ticket created from Playstore review ' WHEN 'appstore' "
+    "THEN 'Ticket created from App review ' ELSE 'Ticket created from Twitter tweet review ' END || coalesce(url, '')"
+)
+_MEDIA = (
+    "CASE WHEN channel = 'twitter' AND len(coalesce(media_urls, [])) > 0 "
+    "THEN E'\\n\\nlinked image ' || array_to_string(media_urls, ',') ELSE '' END"
+)
+
+IMPACT_TICKETS_SQL = _with(r"""
+SELECT run_id, item_id, raw_category AS ticket_type, title,
+  """ + _PROVENANCE + r""" || E'\n\n' || coalesce(text, '') || E'\n\n'
+    || CASE WHEN raw_category = 'bug' THEN bug_impact ELSE feature_impact END || E'\n\n Bug severity: '
+    || """ + _NUM.format(x="CASE WHEN raw_category = 'bug' THEN bug_severity ELSE feature_severity END") + r"""
+    || """ + _MEDIA + r""" AS body,
+  tag_id
+FROM triaged WHERE disposition = 'ticket' AND raw_category IN ('bug', 'feature_request')
+""")
+
+FEEDBACK_TICKETS_SQL = _with(r"""
+SELECT run_id, item_id, title,
+  CASE WHEN channel = 'twitter' THEN 'Tweet: ' || coalesce(text, '') ELSE '' END
+    || 'Review Summary: ' || coalesce(summary, '') || E'\n\n Feedback Sentiment: ' || sentiment_type
+    || E'\n\n Sentiment Score: ' || """ + _NUM.format(x="coalesce(sentiment_score, 0)") + r"""
+    || """ + _MEDIA + r""" AS body,
+  tag_id, sentiment_type, coalesce(sentiment_score, 0) AS sentiment_score
+FROM triaged WHERE disposition = 'ticket' AND raw_category = 'feedback'
+""")

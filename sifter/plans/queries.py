@@ -416,6 +416,8 @@ def expected_sql() -> dict[str, str]:
         "summarize_first_words": x.SUMMARIZE_FIRST_WORDS_SQL,
         "top_rated_reviews": x.TOP_RATED_SQL,
         "page_fetch_failures": x.PAGE_FAILURES_SQL,
+        "impact_tickets": x.IMPACT_TICKETS_SQL,
+        "feedback_tickets": x.FEEDBACK_TICKETS_SQL,
     }
 
 
