@@ -459,3 +459,63 @@ SELECT run_id, item_id, title,
   tag_id, sentiment_type, coalesce(sentiment_score, 0) AS sentiment_score
 FROM triaged WHERE disposition = 'ticket' AND raw_category = 'feedback'
 """)
+
+_FEEDBACK_REPLIES = " FROM feedback f LEFT JOIN item_reply r USING (run_id, item_id)"
+_MOD = "CASE WHEN json_type(mod_j, '$.category') = 'VARCHAR' THEN json_extract_string(mod_j, '$.category') END"
+_AI = ("CASE WHEN json_type(ai_j, '$.documents[0].class_probabilities.ai') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+       "THEN CAST(json_extract(ai_j, '$.documents[0].class_probabilities.ai') AS DOUBLE) END")
+
+MODERATION_VERDICTS_SQL = _with(
+    "SELECT f.run_id, f.item_id, " + _MOD + " AS moderation, "
+    "CASE WHEN json_type(mod_j, '$.reason') = 'VARCHAR' THEN json_extract_string(mod_j, '$.reason') END AS moderation_reason, "
+    "coalesce(" + _MOD + " IN ('spam', 'nsfw'), false) AS rejected" + _FEEDBACK_REPLIES
+)
+AI_PROBABILITIES_SQL = _with(
+    "SELECT f.run_id, f.item_id, " + _AI + " AS ai_prob, coalesce(" + _AI + " > 0.8 AND NOT isnan(" + _AI
+    + "), false) AS rejected" + _FEEDBACK_REPLIES
+)
+CATEGORY_REPLIES_SQL = _with(
+    "SELECT f.run_id, f.item_id, "
+    "CASE WHEN json_type(cat_j, '$.category') = 'VARCHAR' THEN json_extract_string(cat_j, '$.category') END AS category, "
+    "CASE WHEN json_type(cat_j, '$.summary') = 'VARCHAR' THEN json_extract_string(cat_j, '$.summary') END AS summary, "
+    "CASE WHEN json_type(cat_j, '$.reason') = 'VARCHAR' THEN json_extract_string(cat_j, '$.reason') END AS reason"
+    + _FEEDBACK_REPLIES
+)
+DUPLICATE_VERDICTS_SQL = _with(r"""
+SELECT f.run_id, f.item_id,
+  CASE json_type(dup_j, '$.answer')
+    WHEN 'BOOLEAN' THEN CAST(json_extract(dup_j, '$.answer') AS BOOLEAN)
+    WHEN 'VARCHAR' THEN json_extract_string(dup_j, '$.answer') = '1'
+    WHEN 'BIGINT' THEN CAST(json_extract(dup_j, '$.answer') AS DOUBLE) = 1
+    WHEN 'UBIGINT' THEN CAST(json_extract(dup_j, '$.answer') AS DOUBLE) = 1
+    WHEN 'DOUBLE' THEN CAST(json_extract(dup_j, '$.answer') AS DOUBLE) = 1
+    ELSE false END AS says_duplicate""" + _FEEDBACK_REPLIES)
+
+ATTACH_RUN_DEFAULTS_SQL = _with(r"""
+SELECT t.run_id, t.item_id, CASE WHEN v.owner_id IS NULL THEN CAST([] AS VARCHAR[]) ELSE [v.owner_id] END AS owned_by,
+  v.part_id AS applies_to_part
+FROM triaged t JOIN valid_runs v ON v.run_id = t.run_id WHERE t.disposition = 'ticket'
+""")
+
+RUN_STATS_SQL = _with(r"""
+SELECT v.run_id, v.channel, v.target,
+  count(t.item_id) AS n_items,
+  count(t.item_id) FILTER (WHERE t.disposition = 'ticket') AS n_tickets,
+  count(t.item_id) FILTER (WHERE t.disposition = 'uncategorized') AS n_uncategorized,
+  count(t.item_id) FILTER (WHERE t.disposition = 'no_ticket') AS n_no_ticket,
+  count(t.item_id) FILTER (WHERE t.disposition = 'spam') AS spam,
+  count(t.item_id) FILTER (WHERE t.disposition = 'nsfw') AS nsfw,
+  count(t.item_id) FILTER (WHERE t.disposition = 'duplicate') AS duplicate,
+  count(t.item_id) FILTER (WHERE t.disposition = 'ai_generated') AS ai_generated,
+  count(t.item_id) FILTER (WHERE t.is_categorised AND t.summary IS NOT NULL AND t.raw_category = 'feedback') AS feedback,
+  count(t.item_id) FILTER (WHERE t.is_categorised AND t.summary IS NOT NULL AND t.raw_category = 'bug') AS bug,
+  count(t.item_id) FILTER (WHERE t.is_categorised AND t.summary IS NOT NULL AND t.raw_category = 'feature_request')
+    AS feature_request,
+  count(t.item_id) FILTER (WHERE t.is_categorised AND t.summary IS NOT NULL AND t.raw_category = 'question') AS question,
+  CASE WHEN count(t.item_id) FILTER (WHERE t.is_categorised AND t.summary IS NOT NULL AND t.raw_category = 'feedback') > 0
+    THEN coalesce(sum(coalesce(t.sentiment_score, 0)) FILTER (WHERE t.disposition = 'ticket' AND t.raw_category = 'feedback'), 0)
+      / count(t.item_id) FILTER (WHERE t.is_categorised AND t.summary IS NOT NULL AND t.raw_category = 'feedback') END
+    AS overall
+FROM valid_runs v LEFT JOIN triaged t ON t.run_id = v.run_id
+GROUP BY v.run_id, v.channel, v.target
+""")

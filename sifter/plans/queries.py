@@ -418,6 +418,12 @@ def expected_sql() -> dict[str, str]:
         "page_fetch_failures": x.PAGE_FAILURES_SQL,
         "impact_tickets": x.IMPACT_TICKETS_SQL,
         "feedback_tickets": x.FEEDBACK_TICKETS_SQL,
+        "moderation_verdicts": x.MODERATION_VERDICTS_SQL,
+        "ai_probabilities": x.AI_PROBABILITIES_SQL,
+        "category_replies": x.CATEGORY_REPLIES_SQL,
+        "duplicate_verdicts": x.DUPLICATE_VERDICTS_SQL,
+        "attach_run_defaults": x.ATTACH_RUN_DEFAULTS_SQL,
+        "run_stats": x.RUN_STATS_SQL,
     }
 
 
