@@ -519,3 +519,18 @@ SELECT v.run_id, v.channel, v.target,
 FROM valid_runs v LEFT JOIN triaged t ON t.run_id = v.run_id
 GROUP BY v.run_id, v.channel, v.target
 """)
+
+MOST_RECENT_SQL = SCAN_APPSTORE_SQL.replace("WITH ", "WITH scanned AS (WITH ", 1) + r""")
+SELECT run_id, CAST(rank AS INTEGER) AS rank, item_id, posted_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY posted_at DESC NULLS LAST, seq, item_id) AS rank FROM scanned
+) WHERE rank <= 10
+"""
+
+TOP_ENGAGEMENT_SQL = SCAN_TWEETS_SQL.replace("WITH ", "WITH scanned AS (WITH ", 1) + r""")
+SELECT run_id, CAST(rank AS INTEGER) AS rank, item_id, score FROM (
+  SELECT *, coalesce(favorite_count, 0) + coalesce(retweet_count, 0) AS score,
+    row_number() OVER (PARTITION BY run_id ORDER BY coalesce(favorite_count, 0) + coalesce(retweet_count, 0) DESC,
+      seq, item_id) AS rank
+  FROM scanned
+) WHERE rank <= 10
+"""

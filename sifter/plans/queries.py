@@ -424,6 +424,8 @@ def expected_sql() -> dict[str, str]:
         "duplicate_verdicts": x.DUPLICATE_VERDICTS_SQL,
         "attach_run_defaults": x.ATTACH_RUN_DEFAULTS_SQL,
         "run_stats": x.RUN_STATS_SQL,
+        "most_recent_reviews": x.MOST_RECENT_SQL,
+        "top_engagement_tweets": x.TOP_ENGAGEMENT_SQL,
     }
 
 

@@ -12,7 +12,8 @@ SQL_CHECKED = ["feedback_union", "limit_per_run", "latest_replies", "reply_usage
                "gate_category", "duplicates_exact", "duplicates_judged", "route_category", "rejection_counts",
                "triage_funnel", "summary_lists", "run_log_entries", "summarize_first_words", "top_rated_reviews",
                "page_fetch_failures", "impact_tickets", "feedback_tickets", "moderation_verdicts",
-               "ai_probabilities", "category_replies", "duplicate_verdicts", "attach_run_defaults", "run_stats"]
+               "ai_probabilities", "category_replies", "duplicate_verdicts", "attach_run_defaults", "run_stats",
+               "most_recent_reviews", "top_engagement_tweets"]
 
 
 @pytest.mark.parametrize("name", SQL_CHECKED)
