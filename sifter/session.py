@@ -1,4 +1,4 @@
-"""Session helpers: shared checkpoint folder and lineage cuts."""
+"""Session helpers: shared scratch storage and lineage cuts."""
 
 from __future__ import annotations
 
@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+#: Folders that this process wrote with `store`, until `release` removes them.
+_stored: list[str] = []
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
@@ -41,3 +44,23 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Compute ``df`` once into Parquet on the shared scratch storage and read it back.
+
+    Like `materialize`, but columnar: each later reader takes only the columns
+    it needs. The files stay until `release`.
+    """
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    _stored.append(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def release(spark: SparkSession) -> None:
+    """Delete what `store` wrote in this process. Call it once the results are written."""
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    while _stored:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_stored.pop())
+        path.getFileSystem(hadoop).delete(path, True)
