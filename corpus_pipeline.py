@@ -9,12 +9,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sifter.llm.decontamination import drop_contaminated
 from sifter.llm.exact_dedup import drop_exact_copies
 from sifter.llm.packing import pack_documents
 from sifter.llm.simhash import drop_near_copies
+from sifter.llm.toxicity import drop_toxic
 from sifter.session import store
 
 
+def toxicity(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Toxic documents go, as learnt from the folder's labels."""
+    return drop_toxic(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+
+
 def exact_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of equal texts, the document with the smallest doc_id stays."""
     return drop_exact_copies(docs)
@@ -25,14 +32,21 @@ def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return drop_near_copies(docs)
 
 
+def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that hold an item of the folder's benchmark go."""
+    return drop_contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """What is left, as pieces of training sequences."""
     return pack_documents(docs, os.environ["TOKENIZER_DIR"])
 
 
 STAGES = [
+    ("toxicity", toxicity),
     ("exact dedup", exact_dedup),
     ("near dedup", near_dedup),
+    ("decontamination", decontamination),
     ("packing", packing),
 ]
 
