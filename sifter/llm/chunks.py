@@ -25,8 +25,11 @@ _ARROW = pa.schema([("kind", pa.int32()), ("bucket", pa.int32()), ("chunk", pa.i
 
 
 def bucket_count(spark: SparkSession) -> int:
-    """Buckets for a session: some for each shuffle partition, so that partitions are even."""
-    return 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Buckets for a session: a little more than shuffle partitions.
+
+    Buckets that tell each other something send a row each way, so more of them cost their square.
+    """
+    return 3 * int(spark.conf.get("spark.sql.shuffle.partitions")) // 2
 
 
 def chunked(batches: Iterator[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[tuple[int, pa.RecordBatch]]:
