@@ -47,8 +47,9 @@ def name_texts(docs: DataFrame, block_bytes: int = BLOCK_BYTES, key_bits: int =
     )
     contents = blocks.select("key", "block").distinct()
     names = store(_numbered(contents, ["block"]).select("key", "name"), "block-names")
-    by_key = names.groupBy("key").agg(F.min("name").alias("name"), F.count("*").alias("contents"))
-    shared = store(by_key.where("contents > 1").select("key"), "shared-keys")
+    # Stored first, so that a join with it can split a key that many documents have.
+    by_key = store(names.groupBy("key").agg(F.min("name").alias("name"), F.count("*").alias("contents")), "names-by-key")
+    shared = by_key.where("contents > 1").select("key")
     places = blocks.select("doc", "pos", "key")
     named = places.join(by_key.where("contents = 1"), "key").select("doc", "pos", "name")
     if not shared.isEmpty():
@@ -97,7 +98,7 @@ def exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES, key_bits: int
     """
     named = store(name_texts(docs, block_bytes, key_bits), "text-names")
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
-    groups = named.groupBy("blocks", "name").agg(F.min(rank).alias("first"), F.count("*").alias("group_size"))
+    groups = store(named.groupBy("blocks", "name").agg(F.min(rank).alias("first"), F.count("*").alias("group_size")), "groups")
     return named.join(groups, ["blocks", "name"]).select(
         ROW, "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size",
         (F.col(ROW) == F.col(f"first.{ROW}")).alias("kept"), "text_sha256")
