@@ -7,28 +7,31 @@ from pyspark.sql import functions as F
 
 # Word separators of the first-words summary: space, tab, CR and LF only.
 SUMMARY_WORD = r"[^ \t\r\n]+"
-# Token separators of the similarity checks: any white space.
-TOKEN = r"[^\s]+"
+# Token separators of the similarity checks: white space of any script.
+TOKEN = r"(?U)[^\s]+"
 
 
 def js_number(x: Column) -> Column:
-    """Print a double the way JavaScript's ``String(n)`` does for this domain.
+    """Print a double in plain decimals, with the fewest digits that read back as the same number.
 
-    Integral values print without ``.0`` (``7``), other values in shortest
-    round-trip form (``6.5``, ``0.30000000000000004``), and no exponent is used
-    between 1e-7 and 1e21, where JavaScript prints plain digits too.
+    Integral values print without ``.0`` (``7``). The digits are those of the
+    number's own shortest form; where that has an exponent, the decimal point
+    moves instead. Only integral values from 1e21 on keep theirs.
     """
     d = x.cast("double")
-    integral = (F.abs(d) < F.lit(1e21)) & (d == F.floor(d))
-    plain_range = (F.abs(d) >= F.lit(1e-3)) & (F.abs(d) < F.lit(1e7))
-    via_decimal = F.regexp_replace(
-        F.regexp_replace(d.try_cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ""
-    )
+    shortest = d.cast("string")
+    sign = F.when(d < 0, F.lit("-")).otherwise(F.lit(""))
+    digits = F.regexp_replace(F.regexp_replace(F.regexp_replace(shortest, "E.*$", ""), "[-.]", ""), "(?<=.)0+$", "")
+    exponent = F.regexp_extract(shortest, r"E(-?[0-9]+)$", 1).try_cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    large = F.concat(sign, F.substring(digits, F.lit(1), exponent + 1), F.lit("."), F.substring(digits, exponent + 2, F.length(digits)))
+    integral = d % 1 == 0
     return (
         F.when(d.isNull(), F.lit(None).cast("string"))
-        .when(integral, d.try_cast("decimal(38,0)").cast("string"))
-        .when(plain_range, d.cast("string"))
-        .otherwise(F.coalesce(via_decimal, d.cast("string")))
+        .when(integral & (F.abs(d) < F.lit(1e21)), d.try_cast("decimal(38,0)").cast("string"))
+        .when(exponent < 0, small)
+        .when((exponent > 0) & ~integral, large)
+        .otherwise(shortest)
     )
 
 
@@ -46,4 +49,4 @@ def token_set(text: Column) -> Column:
 
 def trim_ws(s: Column) -> Column:
     """Strip leading and trailing white space of every kind."""
-    return F.regexp_replace(s, r"^\s+|\s+$", "")
+    return F.regexp_replace(s, r"(?U)^\s+|\s+$", "")

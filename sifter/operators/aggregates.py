@@ -8,7 +8,7 @@ are joined back to the valid runs so an empty run still reports zeros.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sifter.operators.gates import DISPOSITIONS, STANDARD_CATEGORIES
@@ -86,6 +86,22 @@ def summary_lists(triaged: DataFrame, runs: DataFrame, chunks: int | None = None
     )
 
 
+def summarised_categories(triaged: DataFrame, runs: DataFrame) -> DataFrame:
+    """The categories (run_id, category) of each valid run that have a summary to digest."""
+    counted = counted_for_category(triaged).join(runs.where(F.col("valid")).select("run_id"), "run_id", "left_semi")
+    return counted.select("run_id", F.col("raw_category").alias("category")).distinct()
+
+
+def exact_sum(score: Column) -> Column:
+    """The sum of doubles, the same in whatever order they are added.
+
+    Doubles are added as decimals of their shortest form. Where one doesn't fit
+    (beyond 1e20), all are added as doubles.
+    """
+    decimal = score.try_cast("decimal(38,18)")
+    return F.when(F.count_if(score.isNotNull() & decimal.isNull()) > 0, F.sum(score)).otherwise(F.sum(decimal).cast("double"))
+
+
 def overall_sentiment(triaged: DataFrame, runs: DataFrame) -> DataFrame:
     """Sum of feedback-ticket scores over all counted feedback, and the plain mean.
 
@@ -96,7 +112,7 @@ def overall_sentiment(triaged: DataFrame, runs: DataFrame) -> DataFrame:
     is_scored = (F.col("disposition") == "ticket") & (F.col("ticket_type") == "feedback")
     score = F.coalesce(F.col("sentiment_score"), F.lit(0.0))
     per_run = triaged.groupBy("run_id").agg(
-        F.sum(F.when(is_scored, score)).alias("_sum"),
+        exact_sum(F.when(is_scored, score)).alias("_sum"),
         F.count_if(is_scored).alias("n_scored"),
         F.count_if(
             F.col("categorised") & F.col("summary").isNotNull() & (F.col("raw_category") == "feedback")
@@ -180,7 +196,7 @@ def target_daily_summary(stats: DataFrame, sentiment_sums: DataFrame, runs: Data
     grouped = joined.groupBy("channel", "target", "day").agg(
         F.count(F.lit(1)).alias("n_runs"),
         *[F.sum(c).cast("bigint").alias(c) for c in ("n_items", "n_tickets", "spam", "nsfw", "duplicate", "ai_generated", "feedback")],
-        F.sum(F.coalesce(F.col("_score_sum"), F.lit(0.0))).alias("_score_sum"),
+        exact_sum(F.coalesce(F.col("_score_sum"), F.lit(0.0))).alias("_score_sum"),
     )
     return grouped.select(
         "channel", "target", "day", "n_runs", "n_items", "n_tickets", "spam", "nsfw", "duplicate", "ai_generated",
@@ -193,5 +209,5 @@ def feedback_score_sums(triaged: DataFrame) -> DataFrame:
     """Per run, the sum of feedback-ticket sentiment scores."""
     is_scored = (F.col("disposition") == "ticket") & (F.col("ticket_type") == "feedback")
     return triaged.where(is_scored).groupBy("run_id").agg(
-        F.sum(F.coalesce(F.col("sentiment_score"), F.lit(0.0))).alias("_score_sum")
+        exact_sum(F.coalesce(F.col("sentiment_score"), F.lit(0.0))).alias("_score_sum")
     )

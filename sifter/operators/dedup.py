@@ -148,26 +148,44 @@ def _jaccard(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
-def _earliest_verified(pairs: DataFrame, threshold: float) -> DataFrame:
-    """From candidate pairs (a later, b earlier), the earliest b with Jaccard >= threshold."""
-    verified = pairs.dropDuplicates(["run_id", "a_id", "b_id"]).withColumn(
-        "ratio", _jaccard(F.col("a_toks"), F.col("b_toks"))
-    ).where(F.col("ratio") >= F.lit(threshold))
+def _earliest_verified(pairs: DataFrame, reps: DataFrame, threshold: float) -> DataFrame:
+    """From candidate pairs (a later, b earlier), the earliest b with Jaccard >= threshold.
+
+    Token sets join the distinct pairs only here, so none travels with each shared token.
+    """
+    sets = reps.select("run_id", "item_id", "toks")
+    verified = (
+        pairs.distinct()
+        .join(sets.withColumnsRenamed({"item_id": "a_id", "toks": "a_toks"}), ["run_id", "a_id"])
+        .join(sets.withColumnsRenamed({"item_id": "b_id", "toks": "b_toks"}), ["run_id", "b_id"])
+        .withColumn("ratio", _jaccard(F.col("a_toks"), F.col("b_toks")))
+        .where(F.col("ratio") >= F.lit(threshold))
+    )
     return verified.groupBy("run_id", F.col("a_id").alias("item_id")).agg(
         F.min(F.struct(F.col("b_seq"), F.col("b_id"), F.col("ratio"))).alias("_b")
     ).select("run_id", "item_id", F.col("_b.b_id").alias("dup_id"), F.col("_b.ratio").alias("ratio"))
 
 
-def _pair_sides(rows: DataFrame, join_cols: list[str]) -> tuple[DataFrame, DataFrame]:
-    later = rows.select(*join_cols, F.col("item_id").alias("a_id"), F.col("seq").alias("a_seq"),
-                        F.col("toks").alias("a_toks"), F.size("toks").alias("a_n"))
-    earlier = rows.select(*join_cols, F.col("item_id").alias("b_id"), F.col("seq").alias("b_seq"),
-                          F.col("toks").alias("b_toks"), F.size("toks").alias("b_n"))
-    return later, earlier
+def _prefix_pairs(reps: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a later, b earlier) that may reach ``threshold``; none that does is missing.
 
-
-def _is_earlier() -> Column:
-    return F.struct(F.col("b_seq"), F.col("b_id")) < F.struct(F.col("a_seq"), F.col("a_id"))
+    Sets that resemble each other so much share one of their rarest tokens:
+    with tokens ordered by rarity, their first few can't all differ.
+    """
+    exploded = reps.select("run_id", "category", "item_id", "seq", F.size("toks").alias("n"), F.explode("toks").alias("token"))
+    freq = exploded.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
+    ranked = exploded.join(freq, "token").withColumn(
+        "pos", F.row_number().over(Window.partitionBy("run_id", "item_id").orderBy("df", "token"))
+    )
+    prefix_len = F.col("n") - F.ceil(F.lit(threshold) * F.col("n") - F.lit(_EPS)) + 1
+    prefixes = ranked.where(F.col("pos") <= prefix_len)
+    side = lambda x: prefixes.select("run_id", "category", "token", F.col("item_id").alias(f"{x}_id"), F.col("seq").alias(f"{x}_seq"),
+                                     F.col("n").alias(f"{x}_n"))
+    return side("a").join(side("b"), ["run_id", "category", "token"]).where(
+        (F.struct("b_seq", "b_id") < F.struct("a_seq", "a_id"))
+        & (F.col("b_n") >= F.lit(threshold) * F.col("a_n") - F.lit(_EPS))
+        & (F.col("b_n") * F.lit(threshold) <= F.col("a_n") + F.lit(_EPS))
+    ).select("run_id", "a_id", "b_id", "b_seq")
 
 
 def duplicates_similar(items: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -176,56 +194,32 @@ def duplicates_similar(items: DataFrame, threshold: float = 0.8) -> DataFrame:
     if not 0.0 < threshold <= 1.0:
         raise ValueError("threshold must be in (0, 1]")
     reps, members = _representatives(_with_token_sets(items))
-    # Global rarity order of tokens: document frequency over representatives.
-    exploded = reps.select("run_id", "category", "item_id", "seq", "toks", F.explode("toks").alias("token"))
-    freq = exploded.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    ranked = exploded.join(freq, "token").withColumn(
-        "pos", F.row_number().over(Window.partitionBy("run_id", "item_id").orderBy("df", "token"))
-    )
-    n = F.size("toks")
-    prefix_len = n - F.ceil(F.lit(threshold) * n - F.lit(_EPS)) + 1
-    prefixes = ranked.where(F.col("pos") <= prefix_len).select("run_id", "category", "token", "item_id", "seq", "toks")
-    later, earlier = _pair_sides(prefixes, ["run_id", "category", "token"])
-    pairs = later.join(earlier, ["run_id", "category", "token"]).where(
-        _is_earlier()
-        & (F.col("b_n") >= F.lit(threshold) * F.col("a_n") - F.lit(_EPS))
-        & (F.col("b_n") * F.lit(threshold) <= F.col("a_n") + F.lit(_EPS))
-    ).select("run_id", "a_id", "b_id", "b_seq", "a_toks", "b_toks")
-    best = _earliest_verified(pairs, threshold)
-    return _inherit(members, best, items)
+    return _inherit(members, _earliest_verified(_prefix_pairs(reps, threshold), reps, threshold), items)
 
 
-def duplicates_minhash(items: DataFrame, bands: int = 16, rows_per_band: int = 4, min_jaccard: float = 0.5,
+def duplicates_minhash(items: DataFrame, sure: float = 0.9, never: float = 0.5, bands: int = 2, rows_per_band: int = 8,
                        seed: int = 17) -> DataFrame:
-    """Approximate near-duplicates by banded MinHash, verified exactly.
+    """Near-duplicate marking that is exact at both ends and approximate between.
 
-    With 16 bands of 4 hashes, a pair with Jaccard 0.9 becomes a candidate
-    with probability 1 - (1 - 0.9^4)^16 > 0.99999996; candidates are kept only
-    when their exact ratio is at least ``min_jaccard``, so an item is never
-    marked for a match below it. Hashes are seeded ``xxhash64`` values, so the
-    result does not depend on partitioning.
+    Every item with an earlier one of Jaccard ratio ``sure`` or more is marked:
+    those pairs share a rare token and none is missed. A few MinHash bands add
+    likely pairs below that. All are verified, so no item is marked for a ratio
+    below ``never``. Hashes are seeded, so the result does not depend on
+    partitioning.
     """
     reps, members = _representatives(_with_token_sets(items))
-    k = bands * rows_per_band
-    sig = F.expr(
-        f"transform(sequence(0, {k - 1}), i -> array_min(transform(toks, t -> xxhash64(t, i + {seed}))))"
-    )
-    band_keys = F.expr(
-        f"transform(sequence(0, {bands - 1}), j -> xxhash64(j, slice(_sig, j * {rows_per_band} + 1, {rows_per_band})))"
-    )
-    banded = reps.withColumn("_sig", sig).select(
-        "run_id", "category", "item_id", "seq", "toks", F.posexplode(band_keys).alias("band", "bucket")
-    )
-    later, earlier = _pair_sides(banded, ["run_id", "category", "band", "bucket"])
-    pairs = later.join(earlier, ["run_id", "category", "band", "bucket"]).where(_is_earlier()).select(
-        "run_id", "a_id", "b_id", "b_seq", "a_toks", "b_toks"
-    )
-    best = _earliest_verified(pairs, min_jaccard)
-    out = _inherit(members, best, items)
+    hashes = F.expr(f"transform(sequence(0, {bands * rows_per_band - 1}), i -> array_min(transform(toks, t -> xxhash64(t, i + {seed}))))")
+    keys = F.expr(f"transform(sequence(0, {bands - 1}), j -> xxhash64(j, slice(_sig, j * {rows_per_band} + 1, {rows_per_band})))")
+    banded = reps.withColumn("_sig", hashes).select("run_id", "category", "item_id", "seq", F.explode(keys).alias("bucket"))
+    # The first of a bucket stands for it, so that a family of near copies isn't paired item by item.
+    first = banded.groupBy("run_id", "category", "bucket").agg(F.min(F.struct(F.col("seq").alias("b_seq"), F.col("item_id").alias("b_id"))).alias("b"))
+    likely = banded.join(first, ["run_id", "category", "bucket"]).select("run_id", F.col("item_id").alias("a_id"), "b.b_id", "b.b_seq").where("a_id != b_id")
+    pairs = _prefix_pairs(reps, sure).union(likely)
+    out = _inherit(members, _earliest_verified(pairs, reps, never), items)
     return out.select("run_id", "item_id", F.col("duplicate_of").isNotNull().alias("is_duplicate"), "duplicate_of")
 
 
-def duplicate_group_roots(links: DataFrame, max_rounds: int = 64) -> DataFrame:
+def duplicate_group_roots(links: DataFrame) -> DataFrame:
     """Follow ``duplicate_of`` links to the root of each chain by pointer jumping.
 
     Each round joins the pointer table with itself, halving every remaining
@@ -238,7 +232,7 @@ def duplicate_group_roots(links: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(F.col("duplicate_of").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("depth"),
     )
     state = materialize(state)
-    for _ in range(max_rounds):
+    while True:
         hop = state.select("run_id", F.col("item_id").alias("ptr"), F.col("ptr").alias("_next"),
                            F.col("depth").alias("_more"))
         stepped = state.join(hop, ["run_id", "ptr"], "left").select(

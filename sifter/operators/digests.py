@@ -29,21 +29,21 @@ PLAYSTORE_LEGEND = " \n-ve indicates negative feedback +ve is positive feedback"
 OTHER_LEGEND = " \n (Negative = -1, Neutral = 0, Positive = 1)"
 
 
-def digests(summary_lists: DataFrame, replies: DataFrame) -> DataFrame:
-    """One row per run and category with a summary list: the digest reply's answer."""
-    wide = run_replies_wide(replies)
+def digests(summarised: DataFrame, replies: DataFrame) -> DataFrame:
+    """The digest reply's answer for each run and category of ``summarised`` (run_id, category)."""
+    wide = run_replies_wide(replies.join(summarised.select("run_id").distinct(), "run_id", "left_semi"))
     picked = None
     for category, task in DIGEST_TASKS.items():
         picked = (F.when(F.col("category") == category, F.col(task)) if picked is None
                   else picked.when(F.col("category") == category, F.col(task)))
-    rows = summary_lists.select("run_id", "category").join(wide, "run_id", "left").select(
+    rows = summarised.select("run_id", "category").join(wide, "run_id", "left").select(
         "run_id", "category", picked.alias("digest_reply")
     )
     return extract_members(rows, {"digest_reply": DIGEST}).select("run_id", "category", "digest")
 
 
-def digest_for(summary_lists: DataFrame, replies: DataFrame, category: str) -> DataFrame:
-    return digests(summary_lists.where(F.col("category") == category), replies).select("run_id", "digest")
+def digest_for(summarised: DataFrame, replies: DataFrame, category: str) -> DataFrame:
+    return digests(summarised.where(F.col("category") == category), replies).select("run_id", "digest")
 
 
 def top_groups_native(triaged: DataFrame, runs: DataFrame, sentiment: DataFrame) -> DataFrame:

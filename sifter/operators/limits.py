@@ -1,13 +1,9 @@
 """Per-run limits and top-n rankings.
 
 ``limit_per_run`` keeps the first ``row_limit`` items of a run. A plain window
-over ``run_id`` would put a run's every item into one task, so the limit is
-found in two steps: each run is split into hash buckets of ``item_id``, a
-window keeps at most ``row_limit`` candidates per bucket, and an exact rank
-over the candidates (at most buckets x limit rows per run) fixes the last kept
-position. Items are then kept by comparing with that position, a join on
-``run_id`` against one small row per limited run. Runs without a limit skip
-all of this.
+over ``run_id`` would put a run's every item into one task, so runs are cut into
+chunks by a range partitioning: their counts tell in which chunk a run's limit
+falls, and only that chunk is ranked. Runs without a limit skip all of this.
 
 The top-n rankings use a literal ``n``, which Spark turns into a
 ``WindowGroupLimit`` that trims each partition before the shuffle.
@@ -18,39 +14,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+from sifter.session import store
 
+def limit_per_run(feedback: DataFrame, runs: DataFrame, chunks: int | None = None) -> DataFrame:
+    """Keep, per valid run, its ``row_limit`` items of lowest ``(seq, item_id)``, whatever the limit.
 
-def limit_per_run(feedback: DataFrame, runs: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Keep, per valid run, its ``row_limit`` items of lowest ``(seq, item_id)``.
-
-    Candidates are found on the narrow (run, item, seq) projection; the items
-    themselves are read once and kept by comparing with their run's last kept
-    position.
+    Item keys are range-partitioned, so a run is a row of chunks. Their counts
+    tell in which chunk the limit falls, and only that one is ranked; the items
+    themselves are read once and compared with the last key kept.
     """
     limits = runs.where(F.col("valid")).select("run_id", "row_limit")
+    parts = chunks or int(feedback.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = feedback.select("run_id", "item_id", "seq").join(limits.where(F.col("row_limit").isNotNull()), "run_id")
-    bucket = F.pmod(F.xxhash64("item_id"), F.lit(buckets))
-    in_bucket = Window.partitionBy("run_id", "_bucket").orderBy("seq", "item_id")
-    candidates = (
-        keys.withColumn("_bucket", bucket)
-        .withColumn("_rn", F.row_number().over(in_bucket))
-        .where(F.col("_rn") <= F.col("row_limit"))
+    keys = store(keys.repartitionByRange(parts, "run_id", "seq", "item_id").withColumn("_chunk", F.spark_partition_id()), "item-keys")
+    before = Window.partitionBy("run_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    cut = (
+        keys.groupBy("run_id", "row_limit", "_chunk").agg(F.count("*").alias("_n"))
+        .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+        .where((F.col("_before") < F.col("row_limit")) & (F.col("row_limit") <= F.col("_before") + F.col("_n")))
     )
-    in_run = Window.partitionBy("run_id").orderBy("seq", "item_id")
+    in_chunk = Window.partitionBy("run_id", "_chunk").orderBy("seq", "item_id")
     last_kept = (
-        candidates.withColumn("_rank", F.row_number().over(in_run))
-        .where(F.col("_rank") <= F.col("row_limit"))
-        .groupBy("run_id")
-        .agg(F.max(F.struct("seq", "item_id")).alias("_last"))
+        keys.join(cut.select("run_id", "_chunk", "_before"), ["run_id", "_chunk"])
+        .withColumn("_rank", F.row_number().over(in_chunk) + F.col("_before"))
+        .where(F.col("_rank") == F.col("row_limit"))
+        .select("run_id", F.struct("seq", "item_id").alias("_last"))
     )
     per_run = limits.join(last_kept, "run_id", "left")
     key = F.struct(F.col("seq"), F.col("item_id"))
-    return (
-        feedback.join(per_run, "run_id")
-        .where(F.col("row_limit").isNull() | (key <= F.col("_last")))
-        .drop("row_limit", "_last")
-    )
+    # A run with fewer items than its limit has no last key and keeps them all.
+    return feedback.join(per_run, "run_id").where(F.col("_last").isNull() | (key <= F.col("_last"))).drop("row_limit", "_last")
 
 
 def top_n(items: DataFrame, n: int, order_cols: list, out_cols: list[str]) -> DataFrame:

@@ -133,3 +133,19 @@ def reply_usage_by_model(replies: DataFrame) -> DataFrame:
         F.count_if(F.col("key_answered") == 0).alias("unanswered_keys"),
         F.count_if(F.col("n_calls") > 1).alias("retried_keys"),
     )
+
+
+def reply_cost_report(replies: DataFrame) -> DataFrame:
+    """Per run and model: calls made, retries and failures, to budget hosted-model use.
+
+    A call is one (item, task, attempt) of a run, however often it was logged;
+    the calls for a run's digests have no item. A failure is a call without a
+    reply, even if a later attempt answered.
+    """
+    calls = replies.groupBy("run_id", "model", "item_id", "task", "attempt").agg(
+        F.max(F.col("reply").isNotNull()).alias("answered"))
+    return calls.groupBy("run_id", "model").agg(
+        F.count("*").alias("calls"),
+        F.count_if(F.col("attempt") > 1).alias("retries"),
+        F.count_if(~F.col("answered")).alias("failures"),
+    )

@@ -61,7 +61,7 @@ run_tag AS (
 ),
 play_items AS (
   SELECT run_id, r.id AS item_id,
-    (epoch_us(fetched_at) // 1000 - 1577836800000) * 4194304 + pos AS seq, r.url AS url, r.title AS title,
+    (epoch_us(fetched_at) - 1767225600000000) * 65536 + pos AS seq, r.url AS url, r.title AS title,
     r.text AS text, r.userName AS author
   FROM (
     SELECT pg.run_id, pg.fetched_at, unnest(pg.data) AS r, unnest(generate_series(0, len(pg.data) - 1)) AS pos
@@ -81,7 +81,7 @@ app_items AS (
 ),
 tweet_items AS (
   SELECT run_id, t.tweet_id AS item_id,
-    (epoch_us(fetched_at) // 1000 - 1577836800000) * 4194304 + pos AS seq, t.text AS text, t.user.username AS username,
+    (epoch_us(fetched_at) - 1767225600000000) * 65536 + pos AS seq, t.text AS text, t.user.username AS username,
     t.media_url AS media_url
   FROM (
     SELECT pg.run_id, pg.fetched_at, unnest(pg.results) AS t, unnest(generate_series(0, len(pg.results) - 1)) AS pos
@@ -289,7 +289,7 @@ FROM trigger_events GROUP BY run_id
 """
 
 SCAN_PLAYSTORE_SQL = _with(r"""
-SELECT run_id, r.id AS item_id, (epoch_us(fetched_at) // 1000 - 1577836800000) * 4194304 + pos AS seq,
+SELECT run_id, r.id AS item_id, (epoch_us(fetched_at) - 1767225600000000) * 65536 + pos AS seq,
   r.url AS url, r.title AS title, r.text AS text, r.userName AS author, r.score AS rating, r.date AS posted_at,
   CAST(r.thumbsUp AS BIGINT) AS engagement
 FROM (
@@ -311,7 +311,7 @@ QUALIFY row_number() OVER (PARTITION BY run_id, item_id ORDER BY seq, url, title
 """)
 
 SCAN_TWEETS_SQL = _with(r"""
-SELECT run_id, t.tweet_id AS item_id, (epoch_us(fetched_at) // 1000 - 1577836800000) * 4194304 + pos AS seq,
+SELECT run_id, t.tweet_id AS item_id, (epoch_us(fetched_at) - 1767225600000000) * 65536 + pos AS seq,
   t.text AS text, t.user.username AS username, t.media_url AS media_url, t.creation_date AS posted_at,
   t.favorite_count AS favorite_count, t.retweet_count AS retweet_count, t.reply_count AS reply_count
 FROM (

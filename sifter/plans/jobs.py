@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sifter.operators.aggregates import category_counts, overall_sentiment, rejection_counts, summary_lists
+from sifter.operators.aggregates import category_counts, overall_sentiment, rejection_counts, summarised_categories
 from sifter.operators.digests import digests, run_report_sections
 from sifter.operators.tickets import run_log_entries, ticket_payloads
 from sifter.plans.triage import CHANNELS, TRIAGE_COLUMNS, Triage, TriageInputs
@@ -27,10 +27,9 @@ class TriageOutputs:
 
 
 def report_sections(detailed: DataFrame, runs: DataFrame, replies: DataFrame) -> DataFrame:
-    lists = summary_lists(detailed, runs)
     return run_report_sections(
         runs, overall_sentiment(detailed, runs), rejection_counts(detailed, runs),
-        category_counts(detailed, runs), digests(lists, replies),
+        category_counts(detailed, runs), digests(summarised_categories(detailed, runs), replies),
     )
 
 
@@ -45,7 +44,7 @@ def run_triage_job(inputs: TriageInputs, out: str, channels=CHANNELS, scorer=Non
     detailed = job.materialized
     runs = job.runs
     tickets = write_tickets(ticket_payloads(detailed, runs), f"{out}/tickets", existing=inputs.ticket_store)
-    run_log = write_run_log(run_log_entries(detailed, runs), f"{out}/run_log")
+    run_log = write_run_log(run_log_entries(detailed, runs), f"{out}/run_log", runs)
     run_report = write_run_report(report_sections(detailed, runs, inputs.replies), f"{out}/run_report")
     quarantine = invalid_run_quarantine(inputs.events)
     quarantine = quarantine.join(job.all_runs.select("run_id"), "run_id", "left_semi") if set(channels) != set(CHANNELS) else quarantine

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sifter.operators import aggregates as agg
 from sifter.operators import dedup
 from sifter.operators import digests as dig
+from sifter.operators import releases as rel
 from sifter.operators import replies as rep
 from sifter.operators.limits import most_recent_reviews as _most_recent
 from sifter.operators.limits import top_engagement_tweets as _top_tweets
@@ -26,9 +27,7 @@ from sifter.operators.tickets import feedback_tickets as _feedback_tickets
 from sifter.operators.tickets import impact_tickets as _impact_tickets
 from sifter.operators.tickets import run_log_entries as _run_log_entries
 from sifter.operators.tickets import ticket_payloads
-from sifter.operators.prompts import keyword_category_model
 from sifter.operators.prompts import model_input_text as _model_input_text
-from sifter.operators.prompts import prompt_map as _prompt_map
 from sifter.operators.scoring import NativeScorer, TextModels, holdout_rows
 from sifter.operators.scoring import severity_estimate as _severity
 from sifter.operators.scoring import summarize_first_words as _summarize
@@ -170,6 +169,10 @@ def reply_error_report(spark: SparkSession, root: str) -> DataFrame:
     return rep.reply_error_report(_replies(spark, root))
 
 
+def reply_cost_report(spark: SparkSession, root: str) -> DataFrame:
+    return rep.reply_cost_report(_replies(spark, root))
+
+
 def reply_usage_by_model(spark: SparkSession, root: str) -> DataFrame:
     return rep.reply_usage_by_model(_replies(spark, root))
 
@@ -266,7 +269,7 @@ def write_tickets_idempotent(spark: SparkSession, root: str) -> DataFrame:
 
 def write_run_log(spark: SparkSession, root: str) -> DataFrame:
     t = _triage(spark, root)
-    return _write_run_log(_run_log_entries(t.detailed, t.runs), scratch_path(spark, "run_log")).select(
+    return _write_run_log(_run_log_entries(t.detailed, t.runs), scratch_path(spark, "run_log"), t.runs).select(
         "run_id", "item_id", "object_id", "body", "expires_at"
     )
 
@@ -323,7 +326,7 @@ def target_daily_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def _digest(spark, root, category):
     t = _triage(spark, root)
-    return dig.digest_for(agg.summary_lists(t.detailed, t.runs), t.inputs.replies, category)
+    return dig.digest_for(agg.summarised_categories(t.detailed, t.runs), t.inputs.replies, category)
 
 
 def digest_top_feature(spark: SparkSession, root: str) -> DataFrame:
@@ -486,6 +489,11 @@ def summarize_first_words(spark: SparkSession, root: str) -> DataFrame:
     return _summarize(_feedback(spark, root))
 
 
+def release_bug_rates(spark: SparkSession, root: str) -> DataFrame:
+    t = _triage(spark, root, ("playstore", "appstore"))
+    return rel.release_bug_rates(t.detailed, t.runs, t.inputs.playstore_pages, t.inputs.appstore_pages)
+
+
 def triage_native_backend(spark: SparkSession, root: str) -> DataFrame:
     """Whole triage with trained and rule-based scorers instead of recorded replies."""
     inputs = TriageInputs.from_folder(spark, root)
@@ -495,17 +503,10 @@ def triage_native_backend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_input_text(spark: SparkSession, root: str) -> DataFrame:
-    t = _triage(spark, root)
-    categories = t.scored.select("run_id", "item_id", "summary", "reason")
-    return _model_input_text(_feedback(spark, root), categories)
-
-
-def prompt_map(spark: SparkSession, root: str) -> DataFrame:
-    """Categorise every feedback item through the batched model call, here with the offline keyword model."""
-    items = _feedback(spark, root).select("run_id", "item_id", "title", "text")
-    system = "Label the review as bug, feature_request, question or feedback; answer with JSON."
-    out = _prompt_map(items, system, "{title}\n{text}", keyword_category_model())
-    return out.select("run_id", "item_id", "reply", "error")
+    """The inputs of every item, also of those beyond their run's limit."""
+    feedback = _feedback(spark, root)
+    categories = rep.category_replies(feedback, _replies(spark, root)).select("run_id", "item_id", "summary", "reason")
+    return _model_input_text(feedback, categories, known_summaries(spark, root))
 
 
 # --- streaming -------------------------------------------------------------

@@ -35,7 +35,7 @@ from sifter.operators.gates import (
 from sifter.operators.limits import limit_per_run
 from sifter.operators.normalize import FEEDBACK_COLUMNS, channel_feedback, feedback_union
 from sifter.operators.replies import AI_THRESHOLD
-from sifter.session import materialize
+from sifter.session import store
 from sifter.sources.events import CHANNEL_OF_FUNCTION, first_deliveries, runs_from_first, tags_from_first, valid_runs
 from sifter.sources.replies import item_replies_wide
 from sifter.sources.tables import read_table
@@ -81,7 +81,8 @@ class ReplayScorer:
         self.replies = replies
 
     def score(self, kept: DataFrame) -> DataFrame:
-        wide = item_replies_wide(self.replies)
+        # Only the job's own runs, so that a small job aggregates a small part of the log.
+        wide = item_replies_wide(self.replies.join(kept.select("run_id").distinct(), "run_id", "left_semi"))
         return parse_replies(kept.join(wide, ["run_id", "item_id"], "left"))
 
 
@@ -109,7 +110,7 @@ class Triage:
         first = first_deliveries(self.inputs.events).where(
             F.col("function_name").isin(*[FUNCTION_OF_CHANNEL[c] for c in self.channels])
         )
-        return materialize(first)
+        return store(first)
 
     @cached_property
     def all_runs(self) -> DataFrame:
@@ -138,7 +139,7 @@ class Triage:
     @cached_property
     def kept(self) -> DataFrame:
         """Items kept by the per-run limit, materialised as the job's feedback table."""
-        return materialize(limit_per_run(self.feedback, self.runs))
+        return store(limit_per_run(self.feedback, self.runs))
 
     @cached_property
     def scored(self) -> DataFrame:
@@ -148,7 +149,7 @@ class Triage:
         to it; materialising it means the reply log is joined and parsed once
         rather than once per branch.
         """
-        return materialize(attach_tags(apply_first_gates(self.scorer.score(self.kept), self.ai_threshold), self.tags))
+        return store(attach_tags(apply_first_gates(self.scorer.score(self.kept), self.ai_threshold), self.tags))
 
     @cached_property
     def detailed(self) -> DataFrame:
@@ -173,4 +174,4 @@ class Triage:
     @cached_property
     def materialized(self) -> DataFrame:
         """``detailed`` computed once, for jobs that fan out into several outputs."""
-        return materialize(self.detailed)
+        return store(self.detailed)

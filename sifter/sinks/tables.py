@@ -21,6 +21,8 @@ TICKET_SCHEMA = (
     "tags ARRAY<STRUCT<id: STRING>>, owned_by ARRAY<STRING>, applies_to_part STRING"
 )
 LOG_SCHEMA = "item_id STRING, object_id STRING, body STRING, expires_at TIMESTAMP, run_id BIGINT"
+#: A run's notices spread over so many tasks and files.
+LOG_FILES_PER_RUN = 16
 REPORT_SCHEMA = "position INT, section STRING, body STRING, run_id BIGINT"
 
 
@@ -85,9 +87,23 @@ def write_partitioned_by_run(rows: DataFrame, table_path: str, schema: str, file
         writer.mode("append").parquet(table_path)
 
 
-def write_run_log(entries: DataFrame, table_path: str) -> DataFrame:
-    write_partitioned_by_run(entries, table_path, LOG_SCHEMA, files_per_run=4, key="item_id")
-    return read_or_empty(entries.sparkSession, table_path, LOG_SCHEMA)
+def write_run_log(entries: DataFrame, table_path: str, runs: DataFrame | None = None) -> DataFrame:
+    """Replace the notices of the written runs; return the whole log.
+
+    ``runs`` (run_id) are all runs written, also those that now have no notices.
+    Such a run gets one row without a body, which takes the place of its earlier
+    notices; `read_run_log` leaves it out.
+    """
+    if runs is not None:
+        silent = runs.select("run_id").distinct().join(entries.select("run_id").distinct(), "run_id", "left_anti")
+        entries = entries.unionByName(silent, allowMissingColumns=True)
+    write_partitioned_by_run(entries, table_path, LOG_SCHEMA, files_per_run=LOG_FILES_PER_RUN, key="item_id")
+    return read_run_log(entries.sparkSession, table_path)
+
+
+def read_run_log(spark: SparkSession, table_path: str) -> DataFrame:
+    """The notices of a run log."""
+    return read_or_empty(spark, table_path, LOG_SCHEMA).where(F.col("body").isNotNull())
 
 
 def write_run_report(sections: DataFrame, table_path: str) -> DataFrame:

@@ -63,7 +63,8 @@ def parse_row_limit(parameters) -> tuple:
     """
     p = trim_ws(parameters)
     digits = F.regexp_extract(p, r"^([0-9]+)", 1)
-    value = F.when(digits != "", digits).try_cast("bigint")
+    # A number too large for a bigint is a limit that no run reaches.
+    value = F.when(digits != "", F.coalesce(digits.try_cast("bigint"), F.lit(2**63 - 1)))
     row_limit = F.when(p.isNull(), F.lit(None).cast("bigint")).when(p == "", F.lit(DEFAULT_ROW_LIMIT).cast("bigint")).otherwise(value)
     ok = p.isNull() | (p == "") | (value.isNotNull() & (value >= 1))
     return row_limit, ok

@@ -8,8 +8,9 @@ array in page order and drops repeated ids within a run.
 position, so no window over a run is needed and a very large run spreads over
 as many tasks as its pages do:
 
-* Play Store and tweets: milliseconds of ``fetched_at`` since 2020, shifted
-  left by 22 bits, plus the position (exact for pages under 4M elements);
+* Play Store and tweets: microseconds of ``fetched_at`` since 2026, shifted
+  left by 16 bits, plus the position. A page of 65,536 elements or more, or a
+  time over four years away, is an error, never a wrong order;
 * App Store: the page number shifted left by 32 bits, plus the position.
 
 Rows that share a ``seq`` (the same page landed twice) are resolved by
@@ -24,11 +25,15 @@ from pyspark.sql import functions as F
 
 from sifter.sources.events import valid_runs
 
-_MS_2020 = 1577836800000
+_US_2026 = 1767225600000000
+_PAGE_BITS = 16
 
 
 def fetch_order_seq(fetched_at: Column, pos: Column) -> Column:
-    return (F.unix_millis(fetched_at) - F.lit(_MS_2020)) * F.lit(1 << 22) + pos.cast("bigint")
+    since = F.unix_micros(fetched_at) - F.lit(_US_2026)
+    fits = (F.abs(since) < F.lit(1 << (63 - _PAGE_BITS))) & (pos < F.lit(1 << _PAGE_BITS))
+    order = F.shiftleft(since, _PAGE_BITS) + pos.cast("bigint")
+    return F.when(fits, order).otherwise(F.raise_error(F.lit("a page has too many items, or a time too far from 2026, to order them")).cast("bigint"))
 
 
 def page_order_seq(page: Column, pos: Column) -> Column:

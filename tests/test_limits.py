@@ -8,15 +8,16 @@ from sifter.operators.limits import limit_per_run, top_engagement_tweets
 from sifter.plans import queries as q
 
 
-@pytest.mark.parametrize("buckets", [1, 3, 64])
-def test_limit_matches_plain_window(spark, buckets):
+@pytest.mark.parametrize("chunks", [1, 3, 16])
+def test_limit_matches_plain_window(spark, chunks):
     # Made-up items: one run far larger than its limit, one smaller, one without a limit.
     items = [("big", f"i{k}", (k * 7919) % 1000) for k in range(1000)]
     items += [("small", f"s{k}", k) for k in range(3)] + [("free", f"f{k}", k) for k in range(20)]
+    items += [("half", f"h{k}", k * 3) for k in range(1000)]
     fb = spark.createDataFrame(items, "run_id string, item_id string, seq bigint")
-    runs = spark.createDataFrame([("big", 37, True), ("small", 10, True), ("free", None, True)],
+    runs = spark.createDataFrame([("big", 37, True), ("small", 10, True), ("free", None, True), ("half", 500, True)],
                                  "run_id string, row_limit bigint, valid boolean")
-    got = sorted((r.run_id, r.item_id) for r in limit_per_run(fb, runs, buckets=buckets).collect())
+    got = sorted((r.run_id, r.item_id) for r in limit_per_run(fb, runs, chunks=chunks).collect())
     w = Window.partitionBy("run_id").orderBy("seq", "item_id")
     ref = fb.join(runs, "run_id").withColumn("rn", F.row_number().over(w)).where(
         F.col("row_limit").isNull() | (F.col("rn") <= F.col("row_limit"))

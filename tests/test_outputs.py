@@ -12,7 +12,8 @@ from sifter.sinks.tables import LOG_SCHEMA, write_run_log, write_tickets
 
 @pytest.mark.parametrize("value,text", [(7.0, "7"), (6.5, "6.5"), (-1.0, "-1"), (0.0, "0"), (0.45, "0.45"),
                                         (0.1 + 0.2, "0.30000000000000004"), (1e-4, "0.0001"), (123456789.5, "123456789.5"),
-                                        (2.0 / 3.0, "0.6666666666666666")])
+                                        (2.0 / 3.0, "0.6666666666666666"), (1 / 3000, "0.0003333333333333333"),
+                                        (-2.5e-9, "-0.0000000025"), (12345678.25, "12345678.25"), (3e20, "300000000000000000000")])
 def test_numbers_print_like_javascript(spark, value, text):
     assert spark.createDataFrame([(value,)], "x double").select(js_number(F.col("x")).alias("s")).first().s == text
 
@@ -77,3 +78,6 @@ def test_run_log_rewrite_replaces_only_its_runs(spark):
     write_run_log(spark.createDataFrame([("z", "o", "b9", None, 1)], LOG_SCHEMA), path)
     got = sorted((r.run_id, r.item_id) for r in spark.read.parquet(path).collect())
     assert got == [(1, "z"), (2, "c")]
+    runs = spark.createDataFrame([(1,), (2,)], "run_id bigint")
+    log = write_run_log(spark.createDataFrame([("c", "o", "b3", None, 2)], LOG_SCHEMA), path, runs)
+    assert [(r.run_id, r.item_id) for r in log.collect()] == [(2, "c")]
