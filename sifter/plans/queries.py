@@ -15,6 +15,7 @@ from sifter.operators import aggregates as agg
 from sifter.operators import dedup
 from sifter.operators import digests as dig
 from sifter.operators import releases as rel
+from sifter.operators.open_tickets import repeats_of_open_tickets
 from sifter.operators import replies as rep
 from sifter.operators.limits import most_recent_reviews as _most_recent
 from sifter.operators.limits import top_engagement_tweets as _top_tweets
@@ -267,6 +268,19 @@ def write_tickets_idempotent(spark: SparkSession, root: str) -> DataFrame:
                          existing=read_table(spark, root, "ticket_store"))
 
 
+def ticket_dedup_across_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The tickets that one run of the job appends, flagged where an open ticket says the same."""
+    t = _triage(spark, root)
+    items = t.materialized
+    written = write_tickets(ticket_payloads(items, t.runs), scratch_path(spark, "tickets"), existing=read_table(spark, root, "ticket_store"))
+    tickets = (
+        written.select("run_id", "item_id")
+        .join(items.select("run_id", "item_id", F.col("ticket_type").alias("category"), "summary"), ["run_id", "item_id"])
+        .join(t.runs.select("run_id", "app_name", "run_ts"), "run_id")
+    )
+    return repeats_of_open_tickets(tickets, read_table(spark, root, "earlier_tickets"))
+
+
 def write_run_log(spark: SparkSession, root: str) -> DataFrame:
     t = _triage(spark, root)
     return _write_run_log(_run_log_entries(t.detailed, t.runs), scratch_path(spark, "run_log"), t.runs).select(

@@ -167,10 +167,6 @@ class Triage:
         d = d.withColumn("severity", F.when(is_bug, F.col("bug_severity")).otherwise(F.col("feature_severity")))
         return d
 
-    def triaged(self) -> DataFrame:
-        """One row per kept item with its disposition, category, tag and ticket type."""
-        return self.detailed.select("run_id", "channel", *TRIAGE_COLUMNS[1:])
-
     @cached_property
     def materialized(self) -> DataFrame:
         """``detailed`` computed once, for jobs that fan out into several outputs."""

@@ -51,6 +51,10 @@ TICKET_STORE = (
     "created_at TIMESTAMP"
 )
 
+EARLIER_TICKETS = (
+    "ticket_id BIGINT, run_id BIGINT, app_name STRING, category STRING, summary STRING, opened_at TIMESTAMP, closed_at TIMESTAMP"
+)
+
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 
 # Canonical feedback rows: one per (run_id, item_id), whatever the channel.
@@ -67,5 +71,6 @@ TABLE_SCHEMAS = {
     "model_replies": MODEL_REPLIES,
     "labelled_reviews": LABELLED_REVIEWS,
     "ticket_store": TICKET_STORE,
+    "earlier_tickets": EARLIER_TICKETS,
     "documents": DOCUMENTS,
 }

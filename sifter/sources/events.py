@@ -20,8 +20,6 @@ CHANNEL_OF_FUNCTION = {
     "process_appstore_reviews": "appstore",
     "process_twitter_tweets": "twitter",
 }
-# Setting that names what a channel fetches.
-TARGET_SETTING = {"playstore": "app_id", "appstore": "appstore_id", "twitter": "hashtag"}
 DEFAULT_ROW_LIMIT = 10
 
 
@@ -32,10 +30,6 @@ def channel_of(function_name) -> "F.Column":
     return expr
 
 
-def _setting(name: str):
-    return F.try_element_at(F.col("input_data.global_values"), F.lit(name))
-
-
 def first_deliveries(events: DataFrame) -> DataFrame:
     """One event per run_id: the earliest delivery, with only non-secret fields."""
     payload = F.struct(

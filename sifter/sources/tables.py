@@ -14,16 +14,3 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed table (``<root>/<name>.parquet``) with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
-
-
-class Tables:
-    """Lazy accessors for the landed tables under one folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLE_SCHEMAS:
-            return read_table(self.spark, self.root, name)
-        raise AttributeError(name)

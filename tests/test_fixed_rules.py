@@ -1,6 +1,7 @@
 """Rules that hand-worked rows show: order of pages, odd white space, exact sums, prompts, costs and releases."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from sifter.operators.aggregates import exact_sum
 from sifter.operators.prompts import model_input_text, prompt_map
 from sifter.operators.releases import release_bug_rates
 from sifter.operators.replies import reply_cost_report
+from sifter.session import release, store
 from sifter.sources.events import parse_row_limit
 from sifter.sources.pages import fetch_order_seq
 
@@ -40,6 +42,14 @@ def test_sums_do_not_depend_on_partitions(spark):
     assert sums == {-3.96}
 
 
+def test_stored_stages_go_on_release(spark):
+    stored = store(spark.range(5), "release-test")
+    path = stored.inputFiles()[0].removeprefix("file://")
+    assert stored.count() == 5 and os.path.exists(path)
+    release(spark)
+    assert not os.path.exists(path)
+
+
 def test_each_prompt_is_asked_once_and_fails_alone(spark, tmp_path):
     calls = str(tmp_path / "calls")
 
