@@ -2,12 +2,15 @@
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sifter.plans import queries as q
 from sifter.plans.triage import TriageInputs
 from sifter.session import scratch_path
+from sifter.sinks.tables import read_run_log
 from sifter.streaming.jobs import triage_event_stream
 from tests.conftest import rows_of
 
@@ -42,3 +45,26 @@ def test_event_stream_equals_batch_and_resumes(spark, sf001, tmp_path):
 def test_page_stream_equals_feedback_table(spark, sf001):
     stream = q.feedback_stream_ingest(spark, sf001)
     assert rows_of(stream) == rows_of(q.feedback_union(spark, sf001))
+
+
+def test_a_stop_between_ticket_and_log_writes_recovers(spark, sf001, monkeypatch):
+    base = scratch_path(spark, "stream-stop")
+    out, ckpt, events = f"{base}/out", f"{base}/ckpt", f"{sf001}/trigger_events.parque[t]"
+    inputs = TriageInputs.from_folder(spark, sf001)
+
+    def stop(*args):
+        raise RuntimeError("stopped before the log was written")
+
+    with monkeypatch.context() as patched:
+        patched.setattr("sifter.streaming.jobs.write_run_log", stop)
+        with pytest.raises(StreamingQueryException, match="stopped before the log"):
+            triage_event_stream(spark, events, inputs, out, ckpt)
+    assert spark.read.parquet(f"{out}/tickets").count() > 0 and not os.path.exists(f"{out}/run_log".removeprefix("file:"))
+
+    triage_event_stream(spark, events, inputs, out, ckpt)
+    keys = ["run_id", "item_id", "title", "body"]
+    assert rows_of(spark.read.parquet(f"{out}/tickets"), keys) == rows_of(q.write_tickets_idempotent(spark, sf001), keys)
+    log = q.write_run_log(spark, sf001)
+    assert rows_of(read_run_log(spark, f"{out}/run_log"), log.columns) == rows_of(log)
+    report = q.write_run_report(spark, sf001)
+    assert rows_of(spark.read.parquet(f"{out}/run_report"), report.columns) == rows_of(report)
