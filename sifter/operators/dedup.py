@@ -7,11 +7,11 @@ count, so the relation is not recursive and needs no sequential pass.
 * exact: one aggregation per (run, category, summary) finds the first copy.
 * similar: token-set Jaccard at a threshold, computed exactly. Identical token
   sets are collapsed first (a copy inherits its first occurrence's answer),
-  then candidate pairs come from prefix filtering: under a global order of
+  then candidate pairs come from prefix filtering: under an order of
   tokens by rarity, two sets with Jaccard >= t share a token among the first
-  ``n - ceil(t*n) + 1`` of each. Candidates are verified with the exact ratio,
-  so the result equals an all-pairs comparison while only rare tokens are
-  joined on.
+  ``n - ceil(t*n) + 1`` of each. Candidates are read in order and verified with
+  the exact ratio until the earliest match is certain, so the result equals an
+  all-pairs comparison while a family of near copies isn't paired item by item.
 * minhash: banded MinHash signatures for very large runs; candidates are
   verified exactly, so false positives never survive.
 * judged: the model's verdict plus "an earlier summary exists" (in gates).
@@ -23,9 +23,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sifter.functions.text import token_set
-from sifter.session import materialize
+from sifter.session import materialize, store
 
 _EPS = 1e-9
+_GROUP = ["run_id", "category"]
+_LIST = [*_GROUP, "token"]
 
 
 def categorised_items(triaged: DataFrame) -> DataFrame:
@@ -39,6 +41,25 @@ def _key() -> Column:
     return F.struct("seq", "item_id")
 
 
+def _positions(rows: DataFrame, keys: list[str], counted: str, chunks: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Each row's position ``idx`` in its group by ``(seq, item_id)``, counting rows where ``counted`` isn't null.
+
+    A group may hold a large share of all rows, so rows are range-partitioned into
+    chunks, each counts its own, and the counts of a group's earlier chunks are
+    added. The second result has these: one row per group and ``_chunk``, with ``_offset``.
+    """
+    chunks = chunks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    x = rows.repartitionByRange(chunks, *keys, "seq", "item_id")
+    x = materialize(x.withColumn("_chunk", F.spark_partition_id()))
+    in_chunk = Window.partitionBy("_chunk", *keys).orderBy("seq", "item_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    x = x.withColumn("_local", F.count(counted).over(in_chunk))
+    counts = x.groupBy(*keys, "_chunk").agg(F.count(counted).alias("_n"))
+    earlier_chunks = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, "_chunk", F.coalesce(F.sum("_n").over(earlier_chunks), F.lit(0)).cast("bigint").alias("_offset"))
+    x = x.join(offsets, [*keys, "_chunk"]).withColumn("idx", F.col("_offset") + F.col("_local"))
+    return x.drop("_local", "_offset"), offsets
+
+
 def known_summaries(items: DataFrame, lookback: int = 100, chunks: int | None = None) -> DataFrame:
     """The latest ``lookback`` earlier summaries of each item's run and category, concatenated.
 
@@ -56,23 +77,8 @@ def known_summaries(items: DataFrame, lookback: int = 100, chunks: int | None =
     """
     if lookback < 1:
         raise ValueError("lookback must be at least 1")
-    spark = items.sparkSession
-    parts = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = ["run_id", "category"]
-    x = items.select("run_id", "category", "item_id", "seq", "summary").repartitionByRange(
-        parts, "run_id", "category", "seq", "item_id"
-    )
-    x = materialize(x.withColumn("_chunk", F.spark_partition_id()))
-    in_chunk = Window.partitionBy("_chunk", *keys).orderBy("seq", "item_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    x = x.withColumn("_local", F.count("summary").over(in_chunk))
-    counts = x.groupBy(*keys, "_chunk").agg(F.count("summary").alias("_n"))
-    earlier_chunks = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier_chunks), F.lit(0)).cast("bigint"))
-    x = x.join(offsets.select(*keys, "_chunk", "_offset"), [*keys, "_chunk"]).withColumn(
-        "idx", F.col("_offset") + F.col("_local")
-    )
+    x, offsets = _positions(items.select("run_id", "category", "item_id", "seq", "summary"), keys, "summary", chunks)
 
     def bucket_of(c):
         return F.floor((c - 1) / F.lit(lookback)).cast("bigint")
@@ -161,31 +167,62 @@ def _earliest_verified(pairs: DataFrame, reps: DataFrame, threshold: float) -> D
         .withColumn("ratio", _jaccard(F.col("a_toks"), F.col("b_toks")))
         .where(F.col("ratio") >= F.lit(threshold))
     )
-    return verified.groupBy("run_id", F.col("a_id").alias("item_id")).agg(
-        F.min(F.struct(F.col("b_seq"), F.col("b_id"), F.col("ratio"))).alias("_b")
-    ).select("run_id", "item_id", F.col("_b.b_id").alias("dup_id"), F.col("_b.ratio").alias("ratio"))
+    return _earliest(verified.select("run_id", F.col("a_id").alias("item_id"), F.col("b_seq").alias("dup_seq"), F.col("b_id").alias("dup_id"), "ratio"))
+
+
+def _earliest(matches: DataFrame) -> DataFrame:
+    """Each item's earliest match."""
+    first = F.min(F.struct("dup_seq", "dup_id", "ratio")).alias("_first")
+    return matches.groupBy("run_id", "item_id").agg(first).select("run_id", "item_id", "_first.*")
 
 
-def _prefix_pairs(reps: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a later, b earlier) that may reach ``threshold``; none that does is missing.
+def _rare_tokens(reps: DataFrame, threshold: float) -> DataFrame:
+    """The rarest tokens of each set, so many that two sets which reach ``threshold`` share one of them.
 
-    Sets that resemble each other so much share one of their rarest tokens:
-    with tokens ordered by rarity, their first few can't all differ.
+    With tokens ordered by rarity in their run and category, the first few of two such sets can't all differ.
     """
-    exploded = reps.select("run_id", "category", "item_id", "seq", F.size("toks").alias("n"), F.explode("toks").alias("token"))
-    freq = exploded.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    ranked = exploded.join(freq, "token").withColumn(
+    exploded = reps.select(*_GROUP, "item_id", "seq", F.size("toks").alias("n"), F.explode("toks").alias("token"))
+    freq = exploded.groupBy(*_LIST).agg(F.count(F.lit(1)).alias("df"))
+    ranked = exploded.join(freq, _LIST).withColumn(
         "pos", F.row_number().over(Window.partitionBy("run_id", "item_id").orderBy("df", "token"))
     )
     prefix_len = F.col("n") - F.ceil(F.lit(threshold) * F.col("n") - F.lit(_EPS)) + 1
-    prefixes = ranked.where(F.col("pos") <= prefix_len)
-    side = lambda x: prefixes.select("run_id", "category", "token", F.col("item_id").alias(f"{x}_id"), F.col("seq").alias(f"{x}_seq"),
-                                     F.col("n").alias(f"{x}_n"))
-    return side("a").join(side("b"), ["run_id", "category", "token"]).where(
-        (F.struct("b_seq", "b_id") < F.struct("a_seq", "a_id"))
-        & (F.col("b_n") >= F.lit(threshold) * F.col("a_n") - F.lit(_EPS))
-        & (F.col("b_n") * F.lit(threshold) <= F.col("a_n") + F.lit(_EPS))
-    ).select("run_id", "a_id", "b_id", "b_seq")
+    return ranked.where(F.col("pos") <= prefix_len).select(*_LIST, "item_id", "seq", "n")
+
+
+def _earliest_similar(reps: DataFrame, threshold: float, block: int = 64) -> DataFrame:
+    """The earliest earlier set with Jaccard >= threshold, for each set that has one.
+
+    The sets that share a rare token stand in a list, in order. All lists are read
+    from their start, a block at first and four times as much each time after
+    that. A set leaves a list once the rest of it can't hold an earlier match than
+    the one it has. So members of a large family of near copies are compared with
+    the first few of it, not with each other, and no match is missed.
+    """
+    ranked, _ = _positions(_rare_tokens(reps, threshold), _LIST, "item_id")
+    lists = store(ranked.drop("_chunk"))
+    longest = lists.agg(F.max("idx")).first()[0] or 0
+    best = None
+    start, end = 1, block
+    while best is None or start <= longest:
+        later = lists.where(F.col("idx") > start).select(
+            *_LIST, F.col("item_id").alias("a_id"), F.struct("seq", "item_id").alias("a_key"), F.col("n").alias("a_n"))
+        if best is not None:
+            heads = lists.where(F.col("idx") == start).select(*_LIST, F.struct("seq", "item_id").alias("_head"))
+            known = best.select("run_id", F.col("item_id").alias("a_id"), F.struct(F.col("dup_seq").alias("seq"), F.col("dup_id").alias("item_id")).alias("_known"))
+            later = later.join(heads, _LIST).join(known, ["run_id", "a_id"], "left").withColumn(
+                "a_key", F.coalesce("_known", "a_key")).where("_head < a_key").drop("_head", "_known")
+        earlier = lists.where(F.col("idx").between(start, end)).select(
+            *_LIST, F.col("item_id").alias("b_id"), F.col("seq").alias("b_seq"), F.col("n").alias("b_n"))
+        pairs = later.join(earlier, _LIST).where(
+            (F.struct("b_seq", "b_id") < F.col("a_key"))
+            & (F.col("b_n") >= F.lit(threshold) * F.col("a_n") - F.lit(_EPS))
+            & (F.col("b_n") * F.lit(threshold) <= F.col("a_n") + F.lit(_EPS))
+        ).select("run_id", "a_id", "b_id", "b_seq")
+        found = _earliest_verified(pairs, reps, threshold)
+        best = store(found if best is None else _earliest(best.union(found)))
+        start, end = end + 1, end * 4
+    return best
 
 
 def duplicates_similar(items: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -194,7 +231,7 @@ def duplicates_similar(items: DataFrame, threshold: float = 0.8) -> DataFrame:
     if not 0.0 < threshold <= 1.0:
         raise ValueError("threshold must be in (0, 1]")
     reps, members = _representatives(_with_token_sets(items))
-    return _inherit(members, _earliest_verified(_prefix_pairs(reps, threshold), reps, threshold), items)
+    return _inherit(members, _earliest_similar(reps, threshold), items)
 
 
 def duplicates_minhash(items: DataFrame, sure: float = 0.9, never: float = 0.5, bands: int = 2, rows_per_band: int = 8,
@@ -214,8 +251,8 @@ def duplicates_minhash(items: DataFrame, sure: float = 0.9, never: float = 0.5,
     # The first of a bucket stands for it, so that a family of near copies isn't paired item by item.
     first = banded.groupBy("run_id", "category", "bucket").agg(F.min(F.struct(F.col("seq").alias("b_seq"), F.col("item_id").alias("b_id"))).alias("b"))
     likely = banded.join(first, ["run_id", "category", "bucket"]).select("run_id", F.col("item_id").alias("a_id"), "b.b_id", "b.b_seq").where("a_id != b_id")
-    pairs = _prefix_pairs(reps, sure).union(likely)
-    out = _inherit(members, _earliest_verified(pairs, reps, never), items)
+    matches = _earliest_similar(reps, sure).union(_earliest_verified(likely, reps, never))
+    out = _inherit(members, _earliest(matches), items)
     return out.select("run_id", "item_id", F.col("duplicate_of").isNotNull().alias("is_duplicate"), "duplicate_of")
 
 

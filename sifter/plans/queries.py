@@ -17,6 +17,7 @@ from sifter.operators import digests as dig
 from sifter.operators import releases as rel
 from sifter.operators.open_tickets import repeats_of_open_tickets
 from sifter.operators import replies as rep
+from sifter.operators.agreement import scorer_agreement as _agreement
 from sifter.operators.limits import most_recent_reviews as _most_recent
 from sifter.operators.limits import top_engagement_tweets as _top_tweets
 from sifter.operators.limits import top_rated_reviews as _top_rated
@@ -490,6 +491,11 @@ def sentiment_classifier(spark: SparkSession, root: str) -> DataFrame:
     return models.sentiment_score(held).select("sample_id", "sentiment_type", "sentiment_score")
 
 
+def scorer_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the trained scorers could replace the hosted model, task by task."""
+    return _agreement(_feedback(spark, root), _replies(spark, root), TextModels.fit(_labelled(spark, root)))
+
+
 def severity_estimate(spark: SparkSession, root: str) -> DataFrame:
     """Rule-based impact and severity for every bug and feature-request ticket item."""
     d = _triage(spark, root).detailed

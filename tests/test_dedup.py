@@ -66,6 +66,23 @@ def test_similar_equals_brute_force_on_odd_rows(spark, odd_dir):
     assert got == brute_similar(rows, 0.8)
 
 
+def test_a_large_family_of_near_copies_is_not_paired_item_by_item(spark, monkeypatch):
+    # Made-up summaries: each has a word of its own; in between stand some that resemble only each other.
+    n, compared = 4000, []
+    common = "app shows an error when the payment page opens after the update"
+    rows = [("r", "bug", f"i{k}", k, f"{common} {k}" if k % 10 else f"payment error {k // 20}") for k in range(n)]
+    verified = dedup._earliest_verified
+
+    def counting(pairs, *rest):
+        compared.append(pairs.distinct().count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(dedup, "_earliest_verified", counting)
+    got = {r.item_id: r.duplicate_of for r in dedup.duplicates_similar(_items(spark, rows)).collect()}
+    assert all(got[f"i{k}"] == (("i1" if k > 1 else None) if k % 10 else (f"i{k - 10}" if k % 20 else None)) for k in range(n))
+    assert len(compared) > 1 and sum(compared) < 150 * n
+
+
 def test_exact_duplicates_name_the_first_copy(spark):
     got = {r.item_id: r.duplicate_of for r in dedup.duplicates_exact(_items(spark)).collect()}
     assert got["i"] is None and got["j"] == "i" and got["g"] is None and got["a"] is None and got["e"] is None
