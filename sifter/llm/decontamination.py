@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sifter.llm.rows import ROW, number_rows, whole_text
+from sifter.llm.rows import ROW, filter_rows, number_rows, whole_text
 from sifter.llm.textbytes import LOWER_CASE, SpanHashes, mixed, slabs, word_spans
 
 #: Letters, digits and characters beyond ASCII make words.
@@ -208,7 +208,7 @@ def _searching(indexes: list[BlockMaxIndex], least_score: float, least_overlap:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without those that hold a test item."""
-    return number_rows(docs).join(contaminated(docs, items).select(ROW), ROW, "left_anti").drop(ROW)
+    return filter_rows(docs, contaminated(docs, items), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

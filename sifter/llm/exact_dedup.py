@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sifter.llm.rows import ROW, number_rows, whole_text
+from sifter.llm.rows import ROW, filter_rows, number_rows, whole_text
 from sifter.session import store
 
 BLOCK_BYTES = 16384
@@ -107,7 +107,7 @@ def exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES, key_bits: int
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows whose normalised text a row with a smaller doc_id has."""
     kept = exact_copies(docs).where("kept").select(ROW)
-    return number_rows(docs).join(kept, ROW, "left_semi").drop(ROW)
+    return filter_rows(docs, kept)
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

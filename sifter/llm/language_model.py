@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sifter.llm.chunks import (SCHEMA, SortedTable, bucket_count, by_bucket, chunked, message_rows, opened, pack,
                                rows_by_chunk, unpack)
 from sifter.llm.folds import fold
-from sifter.llm.rows import whole_text
+from sifter.llm.rows import split_alike, whole_text
 from sifter.llm.textbytes import LOWER_CASE, WHITE_SPACE, SpanHashes, mixed, slabs, word_spans
 from sifter.session import store
 
@@ -228,6 +228,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     training texts every token is unknown.
     """
     spark = docs.sparkSession
+    split_alike(spark)
     buckets = bucket_count(spark)
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(training, F.lit(False)).alias("training"), whole_text().alias("text"))
     pairs = store(texts.mapInArrow(_ask_pairs(buckets), SCHEMA).groupBy("bucket").applyInArrow(_count_pairs(buckets), SCHEMA), "pair-counts")

@@ -106,7 +106,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
 
     ``labels`` has doc_id and quality. Its good documents are the trusted ones,
     and its share of good ones is the class prior; the unlabelled ones are any
-    documents. At most ``sample_rows`` of each are used.
+    documents. At most ``sample_rows`` of each are used. Without a good document
+    to learn from, all texts score alike: 0 if there are labels, else 0.5.
     """
     training = fold(HELD_OUT_FOLDS) != 0
     known = labels.where(training & F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
@@ -115,7 +116,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     other = bounded_sample(docs, docs.where(training & F.col("doc_id").isNotNull()).select("doc_id").distinct(), sample_rows)
     positive, unlabelled = _vectors(good), _vectors(other)
     if not len(positive) or not len(unlabelled):
-        raise ValueError("no good document to learn from outside the held-out fold")
+        nothing = np.zeros(FEATURES, np.float32)
+        return QualityModel(nothing, nothing + 1, nothing, 0.0 if prior is None else -np.inf)
     return fit(positive, unlabelled, min(prior, 0.99))
 
 

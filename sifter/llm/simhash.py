@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from sifter.llm.graph import components
-from sifter.llm.rows import ROW, number_rows, whole_text
+from sifter.llm.rows import ROW, filter_rows, number_rows, whole_text
 from sifter.session import store
 
 SHINGLE_WORDS = 4
@@ -165,7 +165,7 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: i
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document, that of the smallest doc_id, of each near-duplicate component."""
     first = near_copies(docs).where("first").select(ROW)
-    return number_rows(docs).join(first, ROW, "left_semi").drop(ROW)
+    return filter_rows(docs, first)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sifter.llm.deobfuscation import CODE, LETTERS, Deobfuscator, letter_counts
 from sifter.llm.folds import bounded_sample, fold
-from sifter.llm.rows import ROW, number_rows, whole_text
+from sifter.llm.rows import ROW, filter_rows, number_rows, whole_text
 from sifter.llm.textbytes import LOWER_CASE, SpanHashes, slabs, word_spans
 
 HELD_OUT_FOLDS = 5
@@ -196,7 +196,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that a model learnt from ``labels`` rejects."""
     rejected = score_toxicity(docs, train_toxicity(docs, labels)).where("predicted = 1").select(ROW)
-    return number_rows(docs).join(rejected, ROW, "left_anti").drop(ROW)
+    return filter_rows(docs, rejected, "left_anti")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from sifter.llm.deobfuscation import Deobfuscator, letter_counts
-from sifter.llm.quality import FEATURES, document_quality, features, fit
+from sifter.llm.quality import FEATURES, document_quality, features, fit, score_quality, train_quality
 from sifter.llm.textbytes import slabs
 from sifter.llm.toxicity import document_toxicity, drop_toxic, score_toxicity, train_toxicity
 
@@ -65,3 +65,11 @@ def test_toxic_documents_go_and_odd_rows_stay(spark, documents):
     kept = {r.doc_id for r in drop_toxic(docs, known).collect()}
     assert kept == {None, 900, 901, 903, *(i for i, toxic in labels if not toxic)}
     assert score_toxicity(documents([]), train_toxicity(docs, known)).count() == 0
+
+
+@pytest.mark.parametrize("labels, score", [([], 0.5), ([(1, 0), (2, 0), (3, 0)], 0.0)])
+def test_without_good_examples_all_texts_have_one_quality(spark, documents, labels, score):
+    docs = documents([(1, "some text"), (2, None), (None, "")])
+    known = spark.createDataFrame(labels, "doc_id long, quality int")
+    assert [r.score for r in score_quality(docs, train_quality(docs, known)).collect()] == [score] * 3
+    assert score_quality(documents([]), train_quality(documents([]), known)).count() == 0
