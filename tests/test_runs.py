@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sifter.plans import queries as q
 from sifter.sources.events import parse_row_limit
 from tests.conftest import duck, rows_of, sql_rows
+from tests.expected import EXPECTED_SQL
 
 
 @pytest.mark.parametrize("raw,limit,ok", [
@@ -24,7 +25,7 @@ def test_row_limit_parsing(spark, raw, limit, ok):
 @pytest.mark.parametrize("name", ["read_runs", "invalid_run_quarantine"])
 def test_runs_match_sql(spark, sf001, name):
     df = getattr(q, name)(spark, sf001)
-    assert rows_of(df) == sql_rows(duck(sf001), q.expected_sql()[name], df.columns)
+    assert rows_of(df) == sql_rows(duck(sf001), EXPECTED_SQL[name], df.columns)
 
 
 def test_no_credentials_in_runs(spark, sf001):

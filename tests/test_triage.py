@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sifter.plans import queries as q
 from tests.conftest import duck, rows_of, sql_rows
+from tests.expected import EXPECTED_SQL
 
 SQL_CHECKED = ["feedback_union", "limit_per_run", "latest_replies", "reply_usage_by_model", "triage_all_channels",
                "disposition_counts", "category_counts", "overall_sentiment", "run_tags", "dedup_trigger_events",
@@ -19,13 +20,13 @@ SQL_CHECKED = ["feedback_union", "limit_per_run", "latest_replies", "reply_usage
 @pytest.mark.parametrize("name", SQL_CHECKED)
 def test_matches_sql_on_sf001(spark, sf001, name):
     df = getattr(q, name)(spark, sf001)
-    assert rows_of(df) == sql_rows(duck(sf001), q.expected_sql()[name], df.columns)
+    assert rows_of(df) == sql_rows(duck(sf001), EXPECTED_SQL[name], df.columns)
 
 
 @pytest.mark.parametrize("name", ["triage_all_channels", "latest_replies"])
 def test_matches_sql_on_odd_rows(spark, odd_dir, name):
     df = getattr(q, name)(spark, odd_dir)
-    assert rows_of(df) == sql_rows(duck(odd_dir), q.expected_sql()[name], df.columns)
+    assert rows_of(df) == sql_rows(duck(odd_dir), EXPECTED_SQL[name], df.columns)
 
 
 def test_dispositions_sum_to_kept_items(spark, sf001):
