@@ -27,8 +27,11 @@ CODE = np.array([b - 96 if 97 <= b <= 122 else 27 if b >= 128 else 0 for b in LO
 _LETTER = CODE > 0
 _SIGN = np.array([chr(b) in STANDS_FOR for b in range(256)])
 _SPACER = np.array([chr(b) in SPACERS for b in range(256)])
+_DIGIT = np.array([48 <= b <= 57 for b in range(256)])
+#: Signs that more often stand around a word than in it.
+AROUND = "!("
 #: So many single letters in a row are one spaced-out word.
-SPACED_LETTERS = 4
+SPACED_LETTERS = 3
 
 
 def letter_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -51,9 +54,15 @@ class Deobfuscator:
         costs = -np.log((counts + 5 * pair) / (counts.sum(axis=2, keepdims=True) + 5))
         self.costs = costs.tolist()
         self.restore = lru_cache(maxsize=100_000)(self._restore)
+        self.readings = lru_cache(maxsize=100_000)(self._readings)
 
-    def _restore(self, observed: str) -> str:
-        """The likeliest word behind a lower-cased string."""
+    def _readings(self, observed: str) -> tuple[str, ...]:
+        """What a lower-cased string may say: with repeated letters as one or as written, with signs around it or without."""
+        found = {self._restore(s, joined) for s in {observed, observed.strip(AROUND)} for joined in {True, s.isalpha()}}
+        return tuple(sorted(found - {"", observed}))
+
+    def _restore(self, observed: str, joined: bool = True) -> str:
+        """The likeliest word behind a lower-cased string; unless ``joined``, all signs and repeated letters count."""
         paths = {(0, 0): (0.0, None)}  # by the last two letters: cost, and the letters linked backwards
         for char in observed:
             code = ord(char) - 96 if "a" <= char <= "z" else 27 if ord(char) >= 128 else 0
@@ -62,9 +71,9 @@ class Deobfuscator:
             following: dict = {}
             for (before, last), (cost, letters) in paths.items():
                 steps = [((last, to), cost + extra + self.costs[before][last][to], (letters, c)) for to, extra, c in choices]
-                if not code:  # a mark may be no letter at all
+                if not code and (joined or char in SPACERS or not choices):  # a mark may be no letter at all
                     steps.append(((before, last), cost + (SPACER_COST if char in SPACERS else DROP_COST), letters))
-                if last and any(to == last for to, _, _ in choices):  # or the last letter, said again
+                if joined and last and any(to == last for to, _, _ in choices):  # or the last letter, said again
                     steps.append(((before, last), cost + REPEAT_COST, letters))
                 for state, total, path in steps:
                     if state not in following or total < following[state][0]:
@@ -81,26 +90,34 @@ class Deobfuscator:
     def restored(self, data: np.ndarray, offsets: np.ndarray) -> tuple[list[str], np.ndarray]:
         """The words of a lower-cased slab that look disguised, restored, and the text each is in."""
         starts, ends, texts = disguised_spans(data, offsets)
-        words = [self.restore(data[s:e].tobytes().decode(errors="replace")) for s, e in zip(starts, ends)]
-        return words, texts
+        words = [self.readings(data[s:e].tobytes().decode(errors="replace")) for s, e in zip(starts, ends)]
+        return [w for found in words for w in found], np.repeat(texts, [len(found) for found in words])
 
 
 def disguised_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(starts, ends, text) of words with a sign for a letter, a letter three times over, or letters spaced out."""
+    """(starts, ends, text) of words with a sign for a letter, a letter said again, a mark between letters, or letters spaced out."""
     starts, ends, texts = word_spans(~WHITE_SPACE[data], offsets)
     if not len(starts):
         return starts, ends, texts
-    padded = np.concatenate([data, np.full(2, 32, np.uint8)])
-    one, two, three = padded[:-2], padded[1:-1], padded[2:]
-    odd = _SIGN[one] & _LETTER[two]
-    odd |= _LETTER[one] & (one == two) & (two == three)
-    odd |= _LETTER[one] & _SPACER[two] & _LETTER[three] & np.r_[True, ~_LETTER[one[:-1]]]
-    seen = np.concatenate([[0], np.cumsum(odd)])
-    flagged = seen[np.maximum(ends - 1, starts)] > seen[starts]
-
-    single = (ends - starts == 1) & _LETTER[data[starts]]
+    letter, sign = _LETTER[data], _SIGN[data]
+    again, parted = np.zeros((2, len(data)), bool)
+    again[1:] = letter[1:] & (data[1:] == data[:-1])
+    parted[2:] = (letter | sign)[2:] & _SPACER[data[1:-1]] & (letter | sign)[:-2]
+
+    def has(what: np.ndarray, width: int = 1) -> np.ndarray:
+        """How often each word has what ends at a byte and is so many bytes wide."""
+        seen = np.concatenate([[0], np.cumsum(what)])
+        return seen[ends] - seen[np.minimum(starts + width - 1, ends)]
+
+    letters = has(letter)
+    signs = has(sign)
+    flagged = (letters > 0) & (ends - starts > 1) & (signs + has(again, 2) + has(parted, 3) > 0)
+
+    # One letter, digit or other sign, perhaps with a mark beside it.
+    single = (ends - starts <= 2) & ((letters + signs == 1) | (letters + has(_DIGIT[data]) == 1))
     first = np.flatnonzero(single & np.r_[True, ~single[:-1] | (texts[1:] != texts[:-1])])
     last = np.flatnonzero(single & np.r_[~single[1:] | (texts[1:] != texts[:-1]), True])
-    long = last - first + 1 >= SPACED_LETTERS
+    seen = np.concatenate([[0], np.cumsum(letters)])
+    long = (last - first + 1 >= SPACED_LETTERS) & (seen[last + 1] > seen[first])
     return (np.concatenate([starts[flagged], starts[first[long]]]), np.concatenate([ends[flagged], ends[last[long]]]),
             np.concatenate([texts[flagged], texts[first[long]]]))

@@ -11,10 +11,15 @@ from sifter.llm.toxicity import document_toxicity, drop_toxic, score_toxicity, t
 
 
 @pytest.fixture(scope="module")
-def restore():
+def deobfuscator():
     text = "you are a stupid clown and an idiot who is a loser the moron is here " * 20
     ((_, data, offsets),) = slabs(pa.array([text]))
-    return Deobfuscator(letter_counts(data, offsets)).restore
+    return Deobfuscator(letter_counts(data, offsets))
+
+
+@pytest.fixture(scope="module")
+def restore(deobfuscator):
+    return deobfuscator.restore
 
 
 @pytest.mark.parametrize("written, meant", [
@@ -25,6 +30,19 @@ def test_disguised_words_are_restored(restore, written, meant):
     assert restore(written) == meant
 
 
+# The insults are made up for this test.
+@pytest.mark.parametrize("written, meant", [
+    ("m 0 r 0 n", "moron"), ("i d 1 0 t", "idiot"), ("a s s", "ass"), ("a 5 $.", "ass"), ("stuupid", "stupid"), ("stu-pid", "stupid"),
+    ("id.iot", "idiot"), ("a$$", "ass"), ("a$$!", "ass"), ("(a55)", "ass"), ("1d10t", "idiot"), ("m.0.r.0.n", "moron"),
+])
+def test_disguised_words_are_found_in_whole_texts(deobfuscator, written, meant):
+    texts = pa.array(["", f"what {written} said", "12 3 4 5 plain words.", written])
+    ((_, data, offsets),) = slabs(texts)
+    words, where = deobfuscator.restored(data, offsets)
+    assert {1, 3} == {int(t) for w, t in zip(words, where) if w == meant}
+    assert 2 not in where
+
+
 def test_features_take_whole_texts():
     texts = pa.array(["", "same same same same", "x" * 3_000_000 + "!!", "é ñ"])
     out = features(texts)
