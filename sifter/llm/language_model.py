@@ -1,16 +1,18 @@
-"""Perplexity under an interpolated, modified Kneser-Ney bigram model.
-
-Word pairs are counted in buckets of hashed pairs. Each bucket is a sorted hash
-array that its worker maps into memory, and looks up every chunk of documents
-that asks. What a word needs beside its count (how many words follow it, once,
-twice or more often, and how many it follows) is summed from the distinct pairs
-and looked up in the same way. Each chunk then scores its own texts.
+"""Perplexity under an interpolated, modified Kneser-Ney model of any order.
+
+Grams (stretches of so many tokens) are counted in buckets of hashed grams, the
+longest first. Each bucket is a sorted hash array that its worker maps into
+memory, and looks up every chunk of documents that asks. What the model needs of
+a shorter gram (how many tokens it follows, and how many follow it once, twice or
+more often) is summed from the distinct grams that are one token longer, and
+looked up in the same way. Each chunk then scores its own texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +29,18 @@ from sifter.session import store
 HELD_OUT_FOLDS, HELD_OUT = 7, 2
 #: Hashes of the end of a text, which is a token, and of its start, which only precedes one.
 END, START = np.uint64(0xE7D1), np.uint64(0x57A27)
-#: Pairs know their words by this many leading bits of the hash.
-SHORT_BITS = 40
+#: Tokens in the longest grams.
+ORDER = 3
 ANSWER, ASK, STATISTICS, TALLY = range(4)
+#: What longer grams say about one: its hash, how often a token follows it, how many do once, twice and more often,
+#: and how many it follows.
+KNOWN = [np.uint64, np.uint64, *[np.uint32] * 4]
+#: What a chunk hears of a gram: how often it occurs, and the same without the hash.
+ANSWERED = KNOWN
 
 
 class Tokens:
-    """The tokens of a chunk's texts, by number, with their distinct words and pairs."""
+    """The tokens of a chunk's texts, by number, with the stretches that end at each."""
 
     def __init__(self, batch: pa.RecordBatch) -> None:
         parts, owners = [], []
@@ -43,45 +50,56 @@ class Tokens:
             last = np.searchsorted(texts, np.arange(1, len(offsets)))
             parts.append(np.insert(SpanHashes(data).of(starts, ends), last, END))
             owners.append(np.insert(texts, last, np.arange(len(offsets) - 1)) + first)
-        tokens, self.text = np.concatenate(parts), np.concatenate(owners)
+        self.tokens, self.text = np.concatenate(parts), np.concatenate(owners)
         self.begins = np.flatnonzero(np.r_[True, self.text[1:] != self.text[:-1]])
-        self.words, numbers = np.unique(np.append(tokens, START), return_inverse=True)
-        self.start, self.word = numbers[-1], numbers[:-1]
-        self.before = np.r_[self.start, self.word[:-1]]
-        self.before[self.begins] = self.start
-        self.pairs, self.pair = np.unique(self.before * len(self.words) + self.word, return_inverse=True)
         self.training = batch.column("training").to_numpy(zero_copy_only=False)[self.text]
 
-    def short_pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        short = self.words >> np.uint64(64 - SHORT_BITS)
-        before, word = np.divmod(self.pairs, len(self.words))
-        return short[before], short[word]
+    def grams(self, size: int) -> Grams:
+        """The distinct grams of a size; before a text stand as many starts as needed."""
+        hashes = last = np.append(self.tokens, START)
+        before = np.zeros(len(hashes), np.uint64)
+        for _ in range(size - 1):
+            last = hashes
+            before = np.r_[last[-1:], last[:-2], last[-1:]]
+            before[self.begins] = last[-1]
+            hashes = _gram_hashes(before, last)
+        return Grams(hashes, before, last, self.begins)
 
-    def seen(self, numbers: np.ndarray, size: int) -> np.ndarray:
-        """How often each word or pair occurs in training texts of the chunk."""
-        return np.bincount(numbers[self.training], minlength=size).astype(np.uint32)
 
+class Grams:
+    """Distinct grams in the order of their beginnings, and which of them ends at each token (``at``) and before it (``context``)."""
 
-def _pair_hashes(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mixed(mixed(before) + word)
+    def __init__(self, hashes: np.ndarray, before: np.ndarray, last: np.ndarray, begins: np.ndarray) -> None:
+        distinct, first, numbers = np.unique(hashes, return_index=True, return_inverse=True)
+        order = np.argsort(before[first], kind="stable")
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        self.hashes, self.before, self.last = distinct[order], before[first[order]], last[first[order]]
+        numbers = place[numbers]
+        self.at = numbers[:-1]
+        self.context = np.r_[numbers[-1], numbers[:-2]]
+        self.context[begins] = numbers[-1]
 
 
-def _short_bucket(short: np.ndarray, buckets: int) -> np.ndarray:
-    return (mixed(short) % np.uint64(buckets)).astype(np.int64)
+def _gram_hashes(before: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hashes of grams, given those of all but their last token and of all but their first."""
+    return mixed(mixed(before) + last)
 
 
 def _steps(ascending: np.ndarray) -> np.ndarray:
     return np.diff(ascending, prepend=np.uint64(0))
 
 
-def _ask_pairs(buckets: int):
+def _ask(size: int, order: int, buckets: int):
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, batch in chunked(batches):
             tokens = Tokens(batch)
-            before, word = tokens.short_pairs()
-            seen = tokens.seen(tokens.pair, len(tokens.pairs))
-            where = _pair_hashes(before, word) % np.uint64(buckets)
-            yield message_rows([(ASK, b, chunk, pack(_steps(before[at]), word[at], seen[at])) for b, at in by_bucket(where)])
+            grams = tokens.grams(size)
+            seen = np.zeros(len(grams.hashes), np.uint32)
+            if size in (1, order):  # between these, only the number of different tokens before a gram counts
+                seen = np.bincount(grams.at[tokens.training], minlength=len(seen)).astype(np.uint32)
+            yield message_rows([(ASK, b, chunk, pack(_steps(grams.before[at]), grams.last[at], seen[at]))
+                                for b, at in by_bucket(grams.hashes % np.uint64(buckets))])
 
     return of_partition
 
@@ -101,59 +119,44 @@ def _summed(rows: DataFrame) -> np.ndarray:
     return np.array([r.n for r in sums.collect()] or [0] * 8)
 
 
-def _count_pairs(buckets: int):
-    """Answers each chunk with the counts of its pairs, and sums up what the distinct pairs say about words."""
+def _count(size: int, order: int, buckets: int):
+    """Answers each chunk with what is known of its grams, and sums up what the distinct ones say about shorter grams."""
 
     def of_bucket(asked: pa.Table) -> pa.Table:
-        questions = [unpack(p, np.uint64, np.uint64, np.uint32) for p in asked.column("payload")]
-        questions = [(np.cumsum(steps), word, seen) for steps, word, seen in questions]
-        before, word, seen = (np.concatenate(x) for x in zip(*questions))
-        learnt = seen > 0
-        before, word, seen = before[learnt], word[learnt], seen[learnt]
-        table = SortedTable(_pair_hashes(before, word), seen)
-        rows = [(ANSWER, int(asked.column("bucket")[0].as_py()), chunk, pack(table.of(_pair_hashes(b, w))[0].astype(np.uint32)))
-                for chunk, (b, w, _) in zip(asked.column("chunk").to_pylist(), questions)]
-        before, word, counts = before[table.first], word[table.first], table.values[0]
-        none = np.zeros(len(counts), np.int64)
-        words = SortedTable(np.concatenate([before, word]), *(np.concatenate(x) for x in (
-            (counts == 1, none), (counts == 2, none), (counts >= 3, none), (none, none + 1))))
-        for bucket, at in by_bucket(_short_bucket(words.hashes, buckets)):
-            rows.append((STATISTICS, bucket, -1, pack(_steps(words.hashes[at]), *(v[at].astype(np.uint32) for v in words.values))))
-        rows += _tally(how_often(counts))
+        messages = list(zip(*(asked.column(c).to_pylist() for c in ("kind", "bucket", "chunk", "payload"))))
+        chunks, questions = [m[2] for m in messages if m[0] == ASK], []
+        for kind, _, _, payload in messages:
+            if kind == ASK:
+                steps, last, seen = unpack(payload, np.uint64, np.uint64, np.uint32)
+                before = np.cumsum(steps)
+                questions.append((_gram_hashes(before, last) if size > 1 else last, before, last, seen))
+        hashes, before, last, seen = (np.concatenate(x) for x in zip(*questions))
+        told = [unpack(p, *KNOWN) for kind, _, _, p in messages if kind == STATISTICS] or [[np.empty(0, k) for k in KNOWN]]
+        told = [(np.cumsum(steps), *values) for steps, *values in told]
+        statistics = SortedTable(*(np.concatenate(x) for x in zip(*told)))
+        table = SortedTable(hashes, seen)
+        rows = []
+        for chunk, (wanted, *_) in zip(chunks, questions):
+            values = [*table.of(wanted), *statistics.of(wanted)]
+            rows.append((ANSWER, messages[0][1], chunk, pack(*(v.astype(k) for v, k in zip(values, ANSWERED)))))
+
+        known = np.asarray(table.values[0])
+        counts = known if size == order else statistics.of(table.hashes)[-1]
+        rows += _tally(np.r_[how_often(counts), known.sum(), np.count_nonzero(known), counts.sum()])
+        if size > 1:
+            learnt = counts > 0
+            before, last, counts = before[table.first[learnt]], last[table.first[learnt]], counts[learnt]
+            none = np.zeros(len(counts), np.int64)
+            shorter = SortedTable(np.concatenate([before, last]), *(np.concatenate(x) for x in (
+                (counts, none), (counts == 1, none), (counts == 2, none), (counts >= 3, none), (none, none + 1))))
+            for bucket, at in by_bucket(shorter.hashes % np.uint64(buckets)):
+                values = [_steps(shorter.hashes[at]), *(v[at] for v in shorter.values)]
+                rows.append((STATISTICS, bucket, -1, pack(*(v.astype(k) for v, k in zip(values, KNOWN)))))
         return pa.Table.from_batches([message_rows(rows)])
 
     return of_bucket
 
 
-def _ask_words(buckets: int):
-    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, batch in chunked(batches):
-            tokens = Tokens(batch)
-            seen = tokens.seen(tokens.word, len(tokens.words))
-            where = _short_bucket(tokens.words >> np.uint64(64 - SHORT_BITS), buckets)
-            yield message_rows([(ASK, b, chunk, pack(_steps(tokens.words[at]), seen[at])) for b, at in by_bucket(where)])
-
-    return of_partition
-
-
-def _count_words(asked: pa.Table) -> pa.Table:
-    """Answers each chunk with the counts and statistics of its words."""
-    rows = list(zip(*(asked.column(c).to_pylist() for c in ("kind", "bucket", "chunk", "payload"))))
-    questions = [(chunk, *unpack(p, np.uint64, np.uint32)) for kind, _, chunk, p in rows if kind == ASK]
-    questions = [(chunk, np.cumsum(steps), seen) for chunk, steps, seen in questions]
-    told = [unpack(p, np.uint64, *[np.uint32] * 4) for kind, _, _, p in rows if kind == STATISTICS]
-    told = [(np.cumsum(steps), *values) for steps, *values in told] or [(np.empty(0, np.uint64), *[np.empty(0, np.uint32)] * 4)]
-    statistics = SortedTable(*(np.concatenate(x) for x in zip(*told)))
-    nothing = [(0, np.empty(0, np.uint64), np.empty(0, np.uint32))]
-    counts = SortedTable(*(np.concatenate(x) for x in list(zip(*(questions or nothing)))[1:]))
-    out = [(ANSWER, rows[0][1], chunk, pack(
-        counts.of(words)[0].astype(np.uint64), *(v.astype(np.uint32) for v in statistics.of(words >> np.uint64(64 - SHORT_BITS)))))
-        for chunk, words, _ in questions]
-    known, follows = counts.values[0], statistics.values[3]
-    out += _tally(np.r_[how_often(follows), known.sum(), np.count_nonzero(known), follows.sum()])
-    return pa.Table.from_batches([message_rows(out)])
-
-
 def discounts(tally: np.ndarray) -> np.ndarray:
     """What to take off counts of 0, 1, 2, and 3 or more, given how many counts are 1, 2, 3, 4 ..."""
     one, two, three, four = (max(float(n), 1e-9) for n in tally[:4])
@@ -164,59 +167,60 @@ def discounts(tally: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Totals:
-    """What the model knows of the whole training corpus."""
+    """What the model knows of the whole training corpus; discounts are by size of gram, from 1."""
 
     tokens: int
     vocabulary: int
-    pair_discounts: np.ndarray
+    discounts: list[np.ndarray]
     pairs: int
-    follow_discounts: np.ndarray
     follow_tally: np.ndarray
 
     def follow_share(self, follows: np.ndarray) -> np.ndarray:
-        """The lower-order probability of words that follow so many others; unknown words share one place."""
+        """The lowest-order probability of words that follow so many others; unknown words share one place."""
         if not self.pairs:
             return np.full(len(follows), 1 / (self.vocabulary + 1))
-        spare = float(self.follow_discounts[1:] @ self.follow_tally)
-        kept = follows - self.follow_discounts[np.minimum(follows, 3)]
+        spare = float(self.discounts[0][1:] @ self.follow_tally)
+        kept = follows - self.discounts[0][np.minimum(follows, 3)]
         return (kept + spare / (self.vocabulary + 1)) / self.pairs
 
 
 def _score(totals: Totals, buckets: int):
+    order = len(totals.discounts)
+
     def of_chunk(rows: pa.Table, answers: pa.Table) -> pa.Table:
         batch = opened(rows.column("rows")[0])
         tokens = Tokens(batch)
-        kinds, where = answers.column("kind").to_numpy(), answers.column("bucket").to_numpy()
-        payloads = {(k, b): p for k, b, p in zip(kinds, where, answers.column("payload"))}
-        before, word = tokens.short_pairs()
-        together = np.zeros(len(tokens.pairs), np.int64)
-        for bucket, at in by_bucket(_pair_hashes(before, word) % np.uint64(buckets)):
-            together[at] = unpack(payloads[0, bucket], np.uint32)[0]
-        count, once, twice, often, follows = np.zeros((5, len(tokens.words)), np.int64)
-        for bucket, at in by_bucket(_short_bucket(tokens.words >> np.uint64(64 - SHORT_BITS), buckets)):
-            for to, values in zip((count, once, twice, often, follows), unpack(payloads[1, bucket], np.uint64, *[np.uint32] * 4)):
-                to[at] = values
-        as_context = count.copy()
-        as_context[tokens.start] = count[np.searchsorted(tokens.words, END)]  # a text ends as often as it starts
-
-        before, word = np.divmod(tokens.pairs, len(tokens.words))
-        lower = totals.follow_share(follows)
-        spare = np.stack([once, twice, often], axis=1) @ totals.pair_discounts[1:]
-        kept = together - totals.pair_discounts[np.minimum(together, 3)]
-        total = as_context[before]
-        pair_log = np.log10(np.where(total > 0, (kept + spare[before] * lower[word]) / np.maximum(total, 1), lower[word]))
+        sizes, where = answers.column("kind").to_numpy(), answers.column("bucket").to_numpy()
+        payloads = {(k, b): p for k, b, p in zip(sizes, where, answers.column("payload"))}
+        for size in range(1, order + 1):
+            grams = tokens.grams(size)
+            known = np.zeros((len(ANSWERED), len(grams.hashes)), np.int64)
+            for bucket, at in by_bucket(grams.hashes % np.uint64(buckets)):
+                known[:, at] = unpack(payloads[size, bucket], *ANSWERED)
+            count, followed, once, twice, often, follows = known
+            if size == 1:
+                seen = count[grams.at]
+                share = totals.follow_share(follows)[grams.at]
+            else:
+                uses = (count if size == order else follows)[grams.at]
+                kept = uses - totals.discounts[size - 1][np.minimum(uses, 3)]
+                share = np.where(total > 0, (kept + spare * share) / np.maximum(total, 1), share)
+            if size < order:
+                total = followed[grams.context]
+                spare = (np.stack([once, twice, often], axis=1) @ totals.discounts[size][1:])[grams.context]
+
         sums = lambda values: np.add.reduceat(values, tokens.begins)
-        n_tokens = sums(np.ones(len(tokens.word), np.int64))
-        base = sums(np.log10(count + 1.0)[tokens.word]) - n_tokens * np.log10(totals.tokens + totals.vocabulary + 1)
+        n_tokens = sums(np.ones(len(seen), np.int64))
+        base = sums(np.log10(seen + 1.0)) - n_tokens * np.log10(totals.tokens + totals.vocabulary + 1)
         return pa.table({
             "doc_id": batch.column("doc_id"), "held_out": pa.array(~batch.column("training").to_numpy(zero_copy_only=False)),
-            "n_tokens": n_tokens, "n_known": sums((count > 0).astype(np.int64)[tokens.word]),
-            "train_tokens": np.full(len(n_tokens), totals.tokens), "base_score": base, "score": sums(pair_log[tokens.pair])})
+            "n_tokens": n_tokens, "n_known": sums((seen > 0).astype(np.int64)),
+            "train_tokens": np.full(len(n_tokens), totals.tokens), "base_score": base, "score": sums(np.log10(share))})
 
     return of_chunk
 
 
-def score_texts(docs: DataFrame, training: Column) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, order: int = ORDER) -> DataFrame:
     """The log10 probability of each text under a model of the texts where ``training`` holds.
 
     ``docs`` has doc_id and text; other columns are ignored, and docs must be a
@@ -224,23 +228,29 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     and one end per text. The result has one row per input row: doc_id, held_out,
     n_tokens, n_known (tokens that training texts have), train_tokens (all of
     those texts), base_score (of single words, with one added to each count) and
-    score (of the bigram model). A null text counts as empty: a lone end. Without
-    training texts every token is unknown.
+    score (of the model, which judges a token by the ``order`` - 1 before it). A
+    null text counts as empty: a lone end. Without training texts every token is
+    unknown.
     """
+    if order < 2:
+        raise ValueError("order must be 2 or more")
     spark = docs.sparkSession
     split_alike(spark)
     buckets = bucket_count(spark)
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(training, F.lit(False)).alias("training"), whole_text().alias("text"))
-    pairs = store(texts.mapInArrow(_ask_pairs(buckets), SCHEMA).groupBy("bucket").applyInArrow(_count_pairs(buckets), SCHEMA), "pair-counts")
-    asked = texts.mapInArrow(_ask_words(buckets), SCHEMA).union(pairs.where(f"kind = {STATISTICS}"))
-    words = store(asked.groupBy("bucket").applyInArrow(_count_words, SCHEMA), "word-counts")
-
-    often, tally = _summed(pairs), _summed(words)
-    totals = Totals(
-        tokens=int(tally[5]), vocabulary=int(tally[6]), pair_discounts=discounts(often), pairs=int(tally[7]),
-        follow_discounts=discounts(tally), follow_tally=np.array([tally[0], tally[1], tally[2:5].sum()]))
-    answers = pairs.where(f"kind = {ANSWER}").select(F.lit(0).alias("kind"), "bucket", "chunk", "payload").union(
-        words.where(f"kind = {ANSWER}").select(F.lit(1).alias("kind"), "bucket", "chunk", "payload"))
+    levels = {}
+    for size in range(order, 0, -1):
+        asked = texts.mapInArrow(_ask(size, order, buckets), SCHEMA)
+        if size < order:
+            asked = asked.union(levels[size + 1].where(f"kind = {STATISTICS}"))
+        levels[size] = store(asked.groupBy("bucket").applyInArrow(_count(size, order, buckets), SCHEMA), f"grams-{size}")
+
+    tallies = [_summed(levels[size]) for size in range(1, order + 1)]
+    words = tallies[0]
+    totals = Totals(tokens=int(words[5]), vocabulary=int(words[6]), discounts=[discounts(t) for t in tallies], pairs=int(words[7]),
+                    follow_tally=np.array([words[0], words[1], words[2:5].sum()]))
+    answers = reduce(DataFrame.union, [
+        level.where(f"kind = {ANSWER}").select(F.lit(size).alias("kind"), "bucket", "chunk", "payload") for size, level in levels.items()])
     return rows_by_chunk(texts).groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         _score(totals, buckets), "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                                  "base_score double, score double")

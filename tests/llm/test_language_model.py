@@ -21,44 +21,46 @@ def text(n):
 ROWS = [(i, text(RNG.choice([0, 1, 7, 60]))) for i in range(150)] + [(200, None), (201, ""), (202, "new words\tonly"), (None, "w1 w2")]
 
 
-def expected(rows, training):
+def expected(rows, training, order):
     """The model of the definition, word by word."""
     import numpy as np
 
     tokens = lambda t: ["".join(c.lower() if "A" <= c <= "Z" else c for c in w) for w in (t or "").split()] + [None]
+    grams = lambda t, n: zip(*((["<s>"] * (n - 1) + t)[i:] for i in range(n)))
     learnt = [tokens(t) for d, t in rows if training(d)]
     count = Counter(w for t in learnt for w in t)
-    pairs = Counter(p for t in learnt for p in zip(["<s>", *t], t))
-    after, follows = defaultdict(Counter), Counter(w for _, w in pairs)
-    for (v, w), n in pairs.items():
-        after[v][w] = n
-    d = discounts(how_often(np.array(list(pairs.values()))))
-    e = discounts(how_often(np.array(list(follows.values()))))
     total, size = sum(count.values()), len(count)
-
-    def lower(w):
-        spare = sum(e[min(n, 3)] for n in follows.values()) / (size + 1)
-        return (follows[w] - e[min(follows[w], 3)] + spare) / len(pairs)
-
-    def probability(v, w):
-        if v not in after:
-            return lower(w)
-        n = after[v][w]
-        return (n - d[min(n, 3)] + sum(d[min(k, 3)] for k in after[v].values()) * lower(w)) / sum(after[v].values())
+    uses = {order: Counter(g for t in learnt for g in grams(t, order))}
+    for n in range(order - 1, 0, -1):
+        uses[n] = Counter(g[1:] for g in uses[n + 1])
+    off = {n: discounts(how_often(np.array(list(uses[n].values())))) for n in uses}
+    after = defaultdict(dict)
+    for n in uses:
+        for g, k in uses[n].items():
+            after[g[:-1]][g[-1]] = k
+
+    def probability(context, w):
+        d, known = off[len(context) + 1], after.get(context)
+        lower = probability(context[1:], w) if context else 1 / (size + 1)
+        if not known:
+            return lower
+        n = known.get(w, 0)
+        return (n - d[min(n, 3)] + sum(d[min(k, 3)] for k in known.values()) * lower) / sum(known.values())
 
     for v in ["<s>", "w1", "w9", "never"]:  # a distribution over the vocabulary and one unknown word
-        assert abs(sum(probability(v, w) for w in [*count, "never"]) - 1) < 1e-9
+        assert abs(sum(probability(("w2", "<s>", v)[-order + 1:], w) for w in [*count, "never"]) - 1) < 1e-9
     out = {}
     for doc_id, t in rows:
         t = tokens(t)
         out[doc_id] = (len(t), sum(count[w] > 0 for w in t), total, sum(log10((count[w] + 1) / (total + size + 1)) for w in t),
-                       sum(log10(probability(v, w)) for v, w in zip(["<s>", *t], t)))
+                       sum(log10(probability(g[:-1], g[-1])) for g in grams(t, order)))
     return out
 
 
-def test_scores_follow_the_definition(documents):
-    got = score_texts(documents(ROWS), F.col("doc_id") % 3 != 0).collect()
-    want = expected(ROWS, lambda d: d is not None and d % 3 != 0)
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_scores_follow_the_definition(documents, order):
+    got = score_texts(documents(ROWS), F.col("doc_id") % 3 != 0, order).collect()
+    want = expected(ROWS, lambda d: d is not None and d % 3 != 0, order)
     assert len(got) == len(ROWS)
     for r in got:
         assert r.held_out == (r.doc_id is None or r.doc_id % 3 == 0)
