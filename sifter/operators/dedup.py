@@ -234,7 +234,7 @@ def duplicates_similar(items: DataFrame, threshold: float = 0.8) -> DataFrame:
     return _inherit(members, _earliest_similar(reps, threshold), items)
 
 
-def duplicates_minhash(items: DataFrame, sure: float = 0.9, never: float = 0.5, bands: int = 2, rows_per_band: int = 8,
+def duplicates_minhash(items: DataFrame, sure: float = 0.8, never: float = 0.5, bands: int = 2, rows_per_band: int = 8,
                        seed: int = 17) -> DataFrame:
     """Near-duplicate marking that is exact at both ends and approximate between.
 

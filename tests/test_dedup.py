@@ -110,6 +110,14 @@ def test_minhash_stays_within_its_error_bounds(spark, odd_dir):
             assert len(a & b) / len(a | b) >= 0.5 and (e[3], e[2]) < (me[3], me[2])
 
 
+def test_minhash_misses_no_pair_at_the_usual_bar(spark):
+    # Made-up summaries: of each pair, eight words are shared and one is its own, so the ratio is exactly 0.8.
+    rows = [("r", "bug", f"{side}{k}", 2 * k + (side == "b"), " ".join([*(f"w{k}x{i}" for i in range(8)), side]))
+            for k in range(50) for side in "ab"]
+    got = {r.item_id: r.duplicate_of for r in dedup.duplicates_minhash(_items(spark, rows)).collect()}
+    assert got == {f"{side}{k}": f"a{k}" if side == "b" else None for k in range(50) for side in "ab"}
+
+
 def test_group_roots_follow_chains(spark):
     links = spark.createDataFrame(
         [("r", "a", None), ("r", "b", "a"), ("r", "c", "b"), ("r", "d", "c"), ("r", "e", None), ("r", "f", "e"),
