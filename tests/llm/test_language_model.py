@@ -2,10 +2,12 @@ import random
 from collections import Counter, defaultdict
 from math import log10
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from sifter.llm.language_model import discounts, how_often, score_texts, text_perplexity
+from sifter.llm.language_model import Tokens, discounts, how_often, score_texts, text_perplexity
 
 RNG = random.Random(4)
 WORDS = [f"w{i}" for i in range(40)] + ["É", "é", "The", "the"]
@@ -23,8 +25,6 @@ ROWS = [(i, text(RNG.choice([0, 1, 7, 60]))) for i in range(150)] + [(200, None)
 
 def expected(rows, training, order):
     """The model of the definition, word by word."""
-    import numpy as np
-
     tokens = lambda t: ["".join(c.lower() if "A" <= c <= "Z" else c for c in w) for w in (t or "").split()] + [None]
     grams = lambda t, n: zip(*((["<s>"] * (n - 1) + t)[i:] for i in range(n)))
     learnt = [tokens(t) for d, t in rows if training(d)]
@@ -75,3 +75,10 @@ def test_without_training_texts_or_documents(documents):
 def test_held_out_texts_are_likelier_than_by_single_words(spark, data_root):
     held_out = text_perplexity(spark, f"{data_root}/sf0.1").where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert held_out[0] > held_out[1]
+
+
+def test_words_whose_hashes_begin_alike_stay_apart():
+    tokens = Tokens(pa.RecordBatch.from_pydict({"text": ["a b a c"], "training": [True]}))
+    tokens.tokens[3] = tokens.tokens[1] ^ np.uint64(1)
+    pairs = tokens.grams(2)
+    assert len(set(pairs.at)) == 5 and {*tokens.tokens} <= {*pairs.last}
