@@ -150,7 +150,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     keys = "doc_id", F.xxhash64("text")  # the hash splits an id that many rows share
     ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys, "text")
-    shards = [row.asDict() for row in ordered.mapInArrow(of_partition, SHARD_SCHEMA).orderBy("shard").collect()]
+    shards = [row.asDict() for row in sorted(ordered.mapInArrow(of_partition, SHARD_SCHEMA).collect())]
     for shard, base in zip(shards, accumulate((s["tokens"] for s in shards), initial=0)):
         shard["base"] = base
     with system.open_output_stream(f"{place}/index.json") as index:
