@@ -46,14 +46,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def store(df: DataFrame, name: str = "stage") -> DataFrame:
+def store(df: DataFrame, name: str = "stage", by: str | None = None) -> DataFrame:
     """Compute ``df`` once into Parquet on the shared scratch storage and read it back.
 
     Like `materialize`, but columnar: each later reader takes only the columns
-    it needs. The files stay until `release`.
+    it needs, and only the files for its value of column ``by``. The files stay
+    until `release`.
     """
     spark, path = df.sparkSession, scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*[by] if by else []).parquet(path)
     _stored.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
