@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sifter.functions.text import trim_ws
+
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 # A string that, once trimmed, reads wholly as a decimal number.
 DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
@@ -50,7 +52,7 @@ def _convert(m: Column, t: Column, kind: str) -> Column:
     if kind == NUMBER:
         return F.when(_is_number(t), m.cast("double"))
     if kind == LOOSE_NUMBER:
-        text = F.regexp_replace(F.when(t == "STRING", m.cast("string")), r"^\s+|\s+$", "")
+        text = trim_ws(F.when(t == "STRING", m.cast("string")))
         from_text = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
         return F.coalesce(F.when(_is_number(t), m.cast("double")), from_text)
     if kind == LOOSE_ONE:

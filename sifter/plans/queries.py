@@ -35,8 +35,9 @@ from sifter.operators.scoring import severity_estimate as _severity
 from sifter.operators.scoring import summarize_first_words as _summarize
 from sifter.plans.jobs import report_sections, run_triage_job
 from sifter.streaming.jobs import feedback_stream_ingest as _feedback_stream_ingest
+from sifter.streaming.jobs import issue_alert_stream as _issue_alert_stream
 from sifter.streaming.jobs import triage_event_stream as _triage_event_stream
-from sifter.plans.triage import Triage, TriageInputs
+from sifter.plans.triage import PAGE_TABLE, Triage, TriageInputs
 from sifter.session import scratch_path
 from sifter.sinks.tables import write_run_log as _write_run_log
 from sifter.sinks.tables import write_run_report as _write_run_report
@@ -493,8 +494,15 @@ def triage_event_stream(spark: SparkSession, root: str) -> DataFrame:
     return _triage_event_stream(spark, _landed_glob(root, "trigger_events"), inputs, f"{base}/out", f"{base}/checkpoint")
 
 
+def _landed_pages(root: str) -> dict[str, str]:
+    return {channel: _landed_glob(root, table) for channel, table in PAGE_TABLE.items()}
+
+
 def feedback_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "page_stream")
-    paths = {"playstore": _landed_glob(root, "playstore_pages"), "appstore": _landed_glob(root, "appstore_pages"),
-             "twitter": _landed_glob(root, "tweet_pages")}
-    return _feedback_stream_ingest(spark, paths, _events(spark, root), f"{base}/out", f"{base}/checkpoint")
+    return _feedback_stream_ingest(spark, _landed_pages(root), _events(spark, root), f"{base}/out", f"{base}/checkpoint")
+
+
+def issue_alert_stream(spark: SparkSession, root: str) -> DataFrame:
+    base = scratch_path(spark, "alert_stream")
+    return _issue_alert_stream(spark, _landed_pages(root), _events(spark, root), _replies(spark, root), f"{base}/out", f"{base}/checkpoint")

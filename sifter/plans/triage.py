@@ -92,22 +92,24 @@ class Triage:
     ``channels`` restricts the job to some channels; runs of other channels
     (and events of unknown functions) are ignored. ``scorer`` supplies the
     scoring columns (replayed replies by default, or trained native models);
-    its ``duplicate_rule`` is ``judged`` (model verdict) or ``similar``.
+    ``deliveries`` holds one delivery per run where that is known already; the
+    scorer's ``duplicate_rule`` is ``judged`` (model verdict) or ``similar``.
     """
 
     def __init__(self, inputs: TriageInputs, channels=CHANNELS, ai_threshold: float = AI_THRESHOLD,
-                 runs: DataFrame | None = None, scorer=None):
+                 runs: DataFrame | None = None, scorer=None, deliveries: DataFrame | None = None):
         self.inputs = inputs
         self.channels = tuple(channels)
         self.ai_threshold = ai_threshold
         self._runs = runs
+        self._deliveries = deliveries
         self.scorer = scorer if scorer is not None else ReplayScorer(inputs.replies)
 
     @cached_property
     def first_deliveries(self) -> DataFrame:
         """One event per run (the first delivery), materialised: every later stage
         reads runs and tags from it instead of re-aggregating the event log."""
-        first = first_deliveries(self.inputs.events).where(
+        first = (first_deliveries(self.inputs.events) if self._deliveries is None else self._deliveries).where(
             F.col("function_name").isin(*[FUNCTION_OF_CHANNEL[c] for c in self.channels])
         )
         return store(first)

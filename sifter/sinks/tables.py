@@ -39,6 +39,15 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def new_tickets(tickets: DataFrame, known: DataFrame | None) -> DataFrame:
+    """One of ``tickets`` per (run_id, item_id), without those that ``known`` has."""
+    new = tickets.select(*TICKET_COLUMNS)
+    if known is not None:
+        new = new.join(known.select("run_id", "item_id"), ["run_id", "item_id"], "left_anti")
+    new = new.groupBy("run_id", "item_id").agg(F.min(F.struct(*[c for c in TICKET_COLUMNS if c not in ("run_id", "item_id")])).alias("t"))
+    return new.select("run_id", "item_id", "t.*").select(*TICKET_COLUMNS)
+
+
 def write_tickets(tickets: DataFrame, table_path: str, existing: DataFrame | None = None) -> DataFrame:
     """Append the tickets whose (run_id, item_id) is not yet in the table; return them.
 
@@ -50,10 +59,7 @@ def write_tickets(tickets: DataFrame, table_path: str, existing: DataFrame | Non
     known = read_or_empty(spark, table_path, TICKET_SCHEMA).select("run_id", "item_id")
     if existing is not None:
         known = known.unionByName(existing.select("run_id", "item_id"))
-    new = tickets.select(*TICKET_COLUMNS).join(known, ["run_id", "item_id"], "left_anti")
-    # One candidate per key, even if the candidates repeat a key.
-    new = new.groupBy("run_id", "item_id").agg(F.min(F.struct(*[c for c in TICKET_COLUMNS if c not in ("run_id", "item_id")])).alias("t"))
-    new = new.select("run_id", "item_id", "t.*").select(*TICKET_COLUMNS)
+    new = new_tickets(tickets, known)
     batch = f"batch={uuid.uuid4().hex}"
     new.write.mode("append").parquet(f"{table_path}/{batch}")
     return spark.read.schema(TICKET_SCHEMA).parquet(f"{table_path}/{batch}")

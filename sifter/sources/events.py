@@ -30,10 +30,10 @@ def channel_of(function_name) -> "F.Column":
     return expr
 
 
-def first_deliveries(events: DataFrame) -> DataFrame:
-    """One event per run_id: the earliest delivery, with only non-secret fields."""
-    payload = F.struct(
-        F.col("event_id"),
+def deliveries(events: DataFrame) -> DataFrame:
+    """Every delivery with its flat, non-secret fields."""
+    return events.select(
+        "run_id", "received_at", "event_id",
         F.col("payload.timestamp").alias("run_ts"),
         F.col("payload.parameters").alias("parameters"),
         F.col("execution_metadata.function_name").alias("function_name"),
@@ -41,11 +41,14 @@ def first_deliveries(events: DataFrame) -> DataFrame:
         F.col("input_data.global_values").alias("settings"),
         F.col("input_data.resources.tags").alias("tags"),
     )
-    return (
-        events.groupBy("run_id")
-        .agg(F.min_by(payload, F.col("received_at")).alias("e"), F.min("received_at").alias("received_at"))
-        .select("run_id", "received_at", "e.*")
-    )
+
+
+def first_deliveries(events: DataFrame) -> DataFrame:
+    """One event per run_id: the earliest delivery, with only non-secret fields."""
+    copies = deliveries(events)
+    fields = F.struct(*[c for c in copies.columns if c not in ("run_id", "received_at")])
+    first = copies.groupBy("run_id").agg(F.min_by(fields, "received_at").alias("e"), F.min("received_at").alias("received_at"))
+    return first.select("run_id", "received_at", "e.*")
 
 
 def parse_row_limit(parameters) -> tuple:

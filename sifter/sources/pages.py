@@ -9,8 +9,9 @@ position, so no window over a run is needed and a very large run spreads over
 as many tasks as its pages do:
 
 * Play Store and tweets: microseconds of ``fetched_at`` since 2026, shifted
-  left by 16 bits, plus the position. A page of 65,536 elements or more, or a
-  time over four years away, is an error, never a wrong order;
+  left by 16 bits, plus the position. A page of over 65,536 elements, or with a
+  time over four years away, can't be put in order: it is left out and reported
+  among the failed pages, while other pages and runs go on;
 * App Store: the page number shifted left by 32 bits, plus the position.
 
 Rows that share a ``seq`` (the same page landed twice) are resolved by
@@ -29,11 +30,15 @@ _US_2026 = 1767225600000000
 _PAGE_BITS = 16
 
 
-def fetch_order_seq(fetched_at: Column, pos: Column) -> Column:
+def orderable(fetched_at: Column, elements: Column) -> Column:
+    """Whether a page's time and number of elements fit into the order key."""
     since = F.unix_micros(fetched_at) - F.lit(_US_2026)
-    fits = (F.abs(since) < F.lit(1 << (63 - _PAGE_BITS))) & (pos < F.lit(1 << _PAGE_BITS))
-    order = F.shiftleft(since, _PAGE_BITS) + pos.cast("bigint")
-    return F.when(fits, order).otherwise(F.raise_error(F.lit("a page has too many items, or a time too far from 2026, to order them")).cast("bigint"))
+    return fetched_at.isNotNull() & (F.abs(since) < F.lit(1 << (63 - _PAGE_BITS))) & (F.coalesce(F.size(elements), F.lit(0)) <= F.lit(1 << _PAGE_BITS))
+
+
+def fetch_order_seq(fetched_at: Column, pos: Column) -> Column:
+    """The order key of an element of an `orderable` page."""
+    return F.shiftleft(F.unix_micros(fetched_at) - F.lit(_US_2026), _PAGE_BITS) + pos.cast("bigint")
 
 
 def page_order_seq(page: Column, pos: Column) -> Column:
@@ -46,7 +51,7 @@ def _matching_pages(pages: DataFrame, runs: DataFrame, channel: str) -> DataFram
     return pages.join(keys, "run_id").where(F.col("target") == F.col("_run_target")).drop("_run_target")
 
 
-def _first_per_item(rows: DataFrame, columns: list[str]) -> DataFrame:
+def first_per_item(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Keep the lowest-seq element of each (run_id, item_id)."""
     rest = [c for c in columns if c not in ("run_id", "item_id", "seq")]
     order = F.struct(F.col("seq"), *[F.col(c) for c in rest])
@@ -60,10 +65,16 @@ def _first_per_item(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 def scan_playstore(pages: DataFrame, runs: DataFrame) -> DataFrame:
     """One row per review of valid Play Store runs, in page order."""
-    exploded = _matching_pages(pages.select("run_id", "target", "fetched_at", "data"), runs, "playstore").select(
+    rows = playstore_rows(pages, runs)
+    return first_per_item(rows, rows.columns)
+
+
+def playstore_rows(pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """`scan_playstore` before repeated reviews go; also for streams of pages."""
+    exploded = _matching_pages(pages.select("run_id", "target", "fetched_at", "data").where(orderable(F.col("fetched_at"), F.col("data"))), runs, "playstore").select(
         "run_id", "fetched_at", F.posexplode("data").alias("pos", "r")
     )
-    rows = exploded.where(F.col("r.id").isNotNull()).select(
+    return exploded.where(F.col("r.id").isNotNull()).select(
         "run_id",
         F.col("r.id").alias("item_id"),
         fetch_order_seq(F.col("fetched_at"), F.col("pos")).alias("seq"),
@@ -75,7 +86,6 @@ def scan_playstore(pages: DataFrame, runs: DataFrame) -> DataFrame:
         F.col("r.date").alias("posted_at"),
         F.col("r.thumbsUp").cast("bigint").alias("engagement"),
     )
-    return _first_per_item(rows, rows.columns)
 
 
 def scan_appstore(pages: DataFrame, runs: DataFrame, country: str = "in", page_numbers=None) -> DataFrame:
@@ -84,6 +94,12 @@ def scan_appstore(pages: DataFrame, runs: DataFrame, country: str = "in", page_n
     Only pages with status 200 contribute; ``page_numbers`` optionally restricts
     the pages read (default: all).
     """
+    rows = appstore_rows(pages, runs, country, page_numbers)
+    return first_per_item(rows, rows.columns)
+
+
+def appstore_rows(pages: DataFrame, runs: DataFrame, country: str = "in", page_numbers=None) -> DataFrame:
+    """`scan_appstore` before repeated reviews go; also for streams of pages."""
     selected = pages.select("run_id", "target", "country", "page", "status", "data").where(
         (F.col("status") == 200) & (F.col("country") == country)
     )
@@ -92,7 +108,7 @@ def scan_appstore(pages: DataFrame, runs: DataFrame, country: str = "in", page_n
     exploded = _matching_pages(selected, runs, "appstore").select(
         "run_id", "page", F.posexplode("data").alias("pos", "r")
     )
-    rows = exploded.where(F.col("r.id").isNotNull()).select(
+    return exploded.where(F.col("r.id").isNotNull()).select(
         "run_id",
         F.col("r.id").alias("item_id"),
         page_order_seq(F.col("page"), F.col("pos")).alias("seq"),
@@ -104,15 +120,20 @@ def scan_appstore(pages: DataFrame, runs: DataFrame, country: str = "in", page_n
         F.col("r.rating").alias("rating"),
         F.col("r.updated").alias("posted_at"),
     )
-    return _first_per_item(rows, rows.columns)
 
 
 def scan_tweets(pages: DataFrame, runs: DataFrame) -> DataFrame:
     """One row per tweet of valid hashtag runs, in result order."""
-    exploded = _matching_pages(pages.select("run_id", "target", "fetched_at", "results"), runs, "twitter").select(
+    rows = tweet_rows(pages, runs)
+    return first_per_item(rows, rows.columns)
+
+
+def tweet_rows(pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """`scan_tweets` before repeated tweets go; also for streams of pages."""
+    exploded = _matching_pages(pages.select("run_id", "target", "fetched_at", "results").where(orderable(F.col("fetched_at"), F.col("results"))), runs, "twitter").select(
         "run_id", "fetched_at", F.posexplode("results").alias("pos", "t")
     )
-    rows = exploded.where(F.col("t.tweet_id").isNotNull()).select(
+    return exploded.where(F.col("t.tweet_id").isNotNull()).select(
         "run_id",
         F.col("t.tweet_id").alias("item_id"),
         fetch_order_seq(F.col("fetched_at"), F.col("pos")).alias("seq"),
@@ -124,7 +145,6 @@ def scan_tweets(pages: DataFrame, runs: DataFrame) -> DataFrame:
         F.col("t.retweet_count").alias("retweet_count"),
         F.col("t.reply_count").alias("reply_count"),
     )
-    return _first_per_item(rows, rows.columns)
 
 
 def channel_page_failures(pages: DataFrame, runs: DataFrame, channel: str, array_col: str, id_field: str) -> DataFrame:
@@ -136,11 +156,13 @@ def channel_page_failures(pages: DataFrame, runs: DataFrame, channel: str, array
         F.col("target").isNull() | (F.col("target") != F.col("_run_target")), "target_mismatch"
     )
     if channel == "appstore":
-        reason = reason.when(F.col("country") != "in", "other_country").when(
-            F.col("status") != 200, F.concat(F.lit("status_"), F.col("status").cast("string"))
+        reason = reason.when(~F.col("country").eqNullSafe("in"), "other_country").when(
+            ~F.col("status").eqNullSafe(200), F.concat(F.lit("status_"), F.coalesce(F.col("status").cast("string"), F.lit("null")))
         )
     reason = reason.when(F.col(array_col).isNull(), "missing_response").when(~has_item, "empty_page")
-    cols = ["run_id", "target", array_col] + (["page", "country", "status"] if channel == "appstore" else [])
+    if channel != "appstore":
+        reason = reason.when(~orderable(F.col("fetched_at"), F.col(array_col)), "no_order")
+    cols = ["run_id", "target", array_col] + (["page", "country", "status"] if channel == "appstore" else ["fetched_at"])
     return (
         pages.select(*cols)
         .join(keys, "run_id", "left")
@@ -156,3 +178,15 @@ def page_fetch_failures(playstore: DataFrame, appstore: DataFrame, tweets: DataF
         .unionByName(channel_page_failures(appstore, runs, "appstore", "data", "id"))
         .unionByName(channel_page_failures(tweets, runs, "twitter", "results", "tweet_id"))
     )
+
+
+def reported_items(pages: DataFrame, runs: DataFrame, channel: str) -> DataFrame:
+    """(run_id, channel, item_id, fetched_at) of every item on the pages that a scan reads; also for streams of pages."""
+    if channel == "appstore":
+        pages = pages.where((F.col("status") == 200) & (F.col("country") == "in"))
+    elements, item_id = ("results", "tweet_id") if channel == "twitter" else ("data", "id")
+    if channel != "appstore":
+        pages = pages.where(orderable(F.col("fetched_at"), F.col(elements)))
+    matching = _matching_pages(pages.select("run_id", "target", "fetched_at", elements), runs, channel)
+    items = matching.select("run_id", F.lit(channel).alias("channel"), F.explode(F.col(elements)[item_id]).alias("item_id"), "fetched_at")
+    return items.where(F.col("item_id").isNotNull())

@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from sifter.functions.replies import LOOSE_NUMBER, extract_members
 from sifter.functions.text import token_set
 from sifter.operators.aggregates import exact_sum
 from sifter.operators.prompts import model_input_text, prompt_map
@@ -13,16 +14,35 @@ from sifter.operators.releases import release_bug_rates
 from sifter.operators.replies import reply_cost_report
 from sifter.session import release, store
 from sifter.sources.events import parse_row_limit
-from sifter.sources.pages import fetch_order_seq
+from sifter.sources.pages import channel_page_failures, fetch_order_seq, reported_items
 
 
 def test_pages_a_microsecond_apart_stay_in_order(spark):
     at = dt.datetime(2026, 3, 1, 12, 0, 0, 5)
     rows = spark.createDataFrame([("b", at + dt.timedelta(microseconds=1), 0), ("a", at, 60000)], "id string, t timestamp, pos int")
     assert [r.id for r in rows.orderBy(fetch_order_seq(F.col("t"), F.col("pos"))).collect()] == ["a", "b"]
-    late = spark.createDataFrame([(at, 1 << 16)], "t timestamp, pos int")
-    with pytest.raises(Exception, match="too many items"):
-        late.select(fetch_order_seq(F.col("t"), F.col("pos"))).collect()
+
+
+def test_pages_without_a_place_in_the_order_are_reported_alone(spark):
+    far, near = dt.datetime(2040, 1, 1), dt.datetime(2026, 3, 1)
+    runs = spark.createDataFrame([(1, "playstore", "app", True)], "run_id long, channel string, target string, valid boolean")
+    pages = spark.createDataFrame([(1, "app", far, [("a",)]), (1, "app", near, [("b",)])],
+                                  "run_id long, target string, fetched_at timestamp, data array<struct<id: string>>")
+    assert [r.item_id for r in reported_items(pages, runs, "playstore").collect()] == ["b"]
+    assert [r.reason for r in channel_page_failures(pages, runs, "playstore", "data", "id").collect()] == ["no_order"]
+
+
+def test_app_store_pages_without_status_or_country_are_reported(spark):
+    runs = spark.createDataFrame([(1, "appstore", "9", True)], "run_id long, channel string, target string, valid boolean")
+    pages = spark.createDataFrame([(1, "9", "in", 1, None, [("a",)]), (1, "9", None, 2, 200, [("b",)]), (1, "9", "in", 3, 200, [("c",)])],
+                                  "run_id long, target string, country string, page int, status int, data array<struct<id: string>>")
+    got = {r.page: r.reason for r in channel_page_failures(pages, runs, "appstore", "data", "id").collect()}
+    assert got == {1: "status_null", 2: "other_country"}
+
+
+def test_numbers_between_odd_spaces_are_numbers(spark):
+    replies = spark.createDataFrame([('{"severity": "\u00a07\u3000"}',)], "reply string")
+    assert extract_members(replies, {"reply": {"severity": ("$.severity", LOOSE_NUMBER)}}).first().severity == 7.0
 
 
 def test_white_space_of_any_script_parts_tokens(spark):

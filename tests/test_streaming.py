@@ -1,5 +1,6 @@
 """Streaming jobs equal their batch counterparts and survive restarts."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -11,7 +12,8 @@ from sifter.plans import queries as q
 from sifter.plans.triage import TriageInputs
 from sifter.session import scratch_path
 from sifter.sinks.tables import read_run_log
-from sifter.streaming.jobs import triage_event_stream
+from sifter.streaming.jobs import issue_alert_stream, triage_event_stream
+from sifter.streaming.state import first_cluster
 from tests.conftest import rows_of
 
 
@@ -68,3 +70,56 @@ def test_a_stop_between_ticket_and_log_writes_recovers(spark, sf001, monkeypatch
     assert rows_of(read_run_log(spark, f"{out}/run_log"), log.columns) == rows_of(log)
     report = q.write_run_report(spark, sf001)
     assert rows_of(spark.read.parquet(f"{out}/run_report"), report.columns) == rows_of(report)
+
+
+def _alerts_by_hand(spark, folder, reports, days):
+    """All reports of the tables in plain Python: (app, issue) -> (time, number)."""
+    apps = {r.run_id: r.app_name for r in q.read_runs(spark, folder).collect() if r.app_name is not None}
+    bad = {(r.run_id, r.item_id) for verdicts in (q.moderation_verdicts, q.ai_probabilities) for r in verdicts(spark, folder).collect() if r.rejected}
+    issues = {(r.run_id, r.item_id): " ".join(sorted(set((r.summary or "").lower().split()))) for r in q.category_replies(spark, folder).collect()
+              if r.category == "bug"}
+    channels = {(r.run_id, r.item_id): r.channel for r in q.feedback_union(spark, folder).collect()}
+    times = {}
+    for table, elements, item_id in (("playstore_pages", "data", "id"), ("appstore_pages", "data", "id"), ("tweet_pages", "results", "tweet_id")):
+        for page in spark.read.parquet(f"{folder}/{table}.parquet").collect():
+            if table == "appstore_pages" and (page.status != 200 or page.country != "in"):
+                continue
+            for item in page[elements] or []:
+                key = (page.run_id, item[item_id])
+                if key in channels and key not in bad and issues.get(key) and page.run_id in apps:
+                    reported = times.setdefault((apps[page.run_id], issues[key]), {})
+                    report = (channels[key], key[1])
+                    reported[report] = min(page.fetched_at, reported.get(report, page.fetched_at))
+    out = {}
+    for key, reported in times.items():
+        for t in sorted(reported.values()):
+            n = sum(t - dt.timedelta(days=days) < other <= t for other in reported.values())
+            if n >= reports:
+                out[key] = (t, n)
+                break
+    return out
+
+
+def test_alerts_do_not_depend_on_how_pages_land(spark, sf001, tmp_path):
+    tables = {"playstore": "playstore_pages", "appstore": "appstore_pages", "twitter": "tweet_pages"}
+    expected = _alerts_by_hand(spark, sf001, 2, 60)
+    assert len(expected) > 3
+    events, replies = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("trigger_events", "model_replies"))
+
+    def run(paths, base):
+        return {(r.app_name, r.issue): (r.alerted_at, r.n_reports) for r in issue_alert_stream(
+            spark, paths, events, replies, f"{base}/out", f"{base}/checkpoint", reports=2, days=60).collect()}
+
+    assert run({c: f"{sf001}/{t}.parque[t]" for c, t in tables.items()}, tmp_path / "whole") == expected
+    paths = {c: f"{tmp_path}/{t}" for c, t in tables.items()}
+    for step in (1, 0):  # the later half lands first; then the stream starts again for the rest
+        for table in tables.values():
+            pages = spark.read.parquet(f"{sf001}/{table}.parquet").withColumn("_half", F.ntile(2).over(Window.orderBy("fetched_at")))
+            pages.where(F.col("_half") == step + 1).drop("_half").coalesce(1).write.mode("append").parquet(f"{tmp_path}/{table}")
+        got = run(paths, tmp_path / "halves")
+    assert got == expected and run(paths, tmp_path / "halves") == expected
+
+
+def test_first_cluster():
+    assert first_cluster([0, 10, 20, 21, 21, 22], 3, 10) == (21, 3)
+    assert first_cluster([0, 10, 20], 2, 10) is None and first_cluster([], 1, 5) is None
