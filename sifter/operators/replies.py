@@ -93,6 +93,14 @@ def impact_replies(replies: DataFrame) -> DataFrame:
     return r.select("run_id", "item_id", "task", impact.alias("impact"), severity.alias("severity"))
 
 
+def given_severities(replies: DataFrame) -> DataFrame:
+    """(run_id, item_id, category, severity) of impact replies that state a severity; those that don't have no row."""
+    latest = latest_replies(replies).where(F.col("task").isin("bug_impact", "feature_impact"))
+    stated = extract_members(latest, {"reply": impact_spec()}).where(F.col("severity").isNotNull())
+    category = F.when(F.col("task") == "bug_impact", "bug").otherwise("feature_request")
+    return stated.select("run_id", "item_id", category.alias("category"), impact_defaults(F.col("impact"), F.col("severity"))[1].alias("severity"))
+
+
 def sentiment_replies(replies: DataFrame) -> DataFrame:
     latest = latest_replies(replies).where(F.col("task") == "sentiment")
     r = extract_members(latest, {"reply": SENTIMENT})

@@ -30,6 +30,10 @@ from sifter.operators.tickets import impact_tickets as _impact_tickets
 from sifter.operators.tickets import run_log_entries as _run_log_entries
 from sifter.operators.tickets import ticket_payloads
 from sifter.operators.prompts import model_input_text as _model_input_text
+from sifter.operators.calibration import CalibratedModel
+from sifter.operators.impact import impact_sentences as _impact_sentences
+from sifter.operators.phrases import knowledge_gap_phrases as _knowledge_gap_phrases
+from sifter.operators.severity import SeverityModel, held_out
 from sifter.operators.scoring import NativeScorer, TextModels, holdout_rows
 from sifter.operators.scoring import severity_estimate as _severity
 from sifter.operators.scoring import summarize_first_words as _summarize
@@ -38,7 +42,7 @@ from sifter.streaming.jobs import feedback_stream_ingest as _feedback_stream_ing
 from sifter.streaming.jobs import issue_alert_stream as _issue_alert_stream
 from sifter.streaming.jobs import triage_event_stream as _triage_event_stream
 from sifter.plans.triage import PAGE_TABLE, Triage, TriageInputs
-from sifter.session import scratch_path
+from sifter.session import scratch_path, store
 from sifter.sinks.tables import write_run_log as _write_run_log
 from sifter.sinks.tables import write_run_report as _write_run_report
 from sifter.sinks.tables import write_table, write_tickets
@@ -371,6 +375,11 @@ def knowledge_gap_terms(spark: SparkSession, root: str, k: int = 10) -> DataFram
     return dig.knowledge_gap_terms(t.detailed, t.runs, k)
 
 
+def knowledge_gap_phrases(spark: SparkSession, root: str) -> DataFrame:
+    t = _triage(spark, root)
+    return _knowledge_gap_phrases(t.detailed, t.runs)
+
+
 def run_report_sections(spark: SparkSession, root: str) -> DataFrame:
     t = _triage(spark, root)
     return report_sections(t.detailed, t.runs, t.inputs.replies)
@@ -425,6 +434,13 @@ def ai_text_classifier(spark: SparkSession, root: str) -> DataFrame:
     return models.ai_probability(holdout_rows(labelled).select("sample_id", "text")).select("sample_id", "ai_prob")
 
 
+def ai_text_calibrated(spark: SparkSession, root: str) -> DataFrame:
+    labelled = _labelled(spark, root)
+    model = CalibratedModel.fit(labelled)
+    _label_feedback(spark, root, model.probability, "ai_probabilities")
+    return model.probability(holdout_rows(labelled).select("sample_id", "text")).select("sample_id", "ai_prob")
+
+
 def category_classifier(spark: SparkSession, root: str) -> DataFrame:
     labelled = _labelled(spark, root)
     models = TextModels.fit(labelled, which=("category",))
@@ -457,6 +473,29 @@ def severity_estimate(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _reported_problems(spark, root):
+    """Feedback that the hosted model calls a bug or a feature request, with its category."""
+    feedback = _feedback(spark, root)
+    categories = rep.category_replies(feedback, _replies(spark, root)).where(F.col("category").isin("bug", "feature_request"))
+    return feedback.select("run_id", "item_id", "text").join(categories.select("run_id", "item_id", "category"), ["run_id", "item_id"])
+
+
+def impact_sentences(spark: SparkSession, root: str) -> DataFrame:
+    return _impact_sentences(_reported_problems(spark, root))
+
+
+def severity_from_replies(spark: SparkSession, root: str) -> DataFrame:
+    """Severity of each bug and feature request, learnt from the recorded answers.
+
+    recorded is the hosted model's own severity, if it gave one. Answers with
+    held_out weren't learnt from, so they show the error.
+    """
+    answered = rep.given_severities(_replies(spark, root)).withColumnRenamed("severity", "recorded")
+    items = store(_reported_problems(spark, root).join(answered, ["run_id", "item_id", "category"], "left"), "problems")
+    model = SeverityModel.fit(items.where(~held_out()).select("text", "category", F.col("recorded").alias("severity")))
+    return model.severity(items).select("run_id", "item_id", "category", "severity", "recorded", held_out().alias("held_out"))
+
+
 def summarize_first_words(spark: SparkSession, root: str) -> DataFrame:
     return _summarize(_feedback(spark, root))
 
