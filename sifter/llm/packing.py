@@ -30,6 +30,7 @@ END_OF_DOCUMENT = 1
 #: Tokens that wait for packing at a time in one task.
 POOL_TOKENS = 1 << 22
 RANKS, SPECIAL = "byte_bpe_50k.tiktoken", {"<|endoftext|>": 50256}
+SLOW_TOKENIZER = "byte_bpe_50k.json"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
@@ -44,6 +45,22 @@ def encoding(tokenizer_dir: str):
     return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
+@lru_cache(maxsize=1)
+def slow_encoding(tokenizer_dir: str):
+    """The same tokenizer in a slower library that takes any text."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.join(tokenizer_dir, SLOW_TOKENIZER))
+
+
+def token_ids(text: str, tokenizer_dir: str) -> list[int]:
+    """The ids of a text. The fast library gives up on some hundred thousand white-space characters in a row."""
+    try:
+        return encoding(tokenizer_dir).encode(text, allowed_special="all")
+    except ValueError:
+        return slow_encoding(tokenizer_dir).encode(text, add_special_tokens=False).ids
+
+
 def choose(counts: dict[int, int], lengths: list[int], room: int) -> dict[int, int]:
     """How many pieces of each length fill ``room`` closest, given how many there are of each.
 
@@ -161,11 +178,10 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, capacity: int = CAPACITY
     """
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = encoding(tokenizer_dir)
         packer = Packer(TaskContext.get().partitionId() << 40)
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = tokenizer.encode(text.as_py(), allowed_special="all")
+                ids = token_ids(text.as_py(), tokenizer_dir)
                 ids.append(END_OF_DOCUMENT)
                 packer.add(doc_id, np.array(ids, "<u4"), capacity)
                 if packer.tokens >= pool_tokens:

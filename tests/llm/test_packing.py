@@ -7,7 +7,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from sifter.llm.packing import choose, pack_documents
+from sifter.llm.packing import choose, pack_documents, token_ids
 
 
 @pytest.fixture(scope="module")
@@ -28,11 +28,17 @@ def test_choice_is_the_best_one():
         assert sum(k * n for k, n in chosen.items()) == max(s for s in sums if s <= room)
 
 
+@pytest.mark.parametrize("run", [" ", "\n", "\t ", "\u3000"])
+def test_long_runs_of_white_space_have_the_same_ids(tokenizer, run):
+    text = "it's" + run * 2_000_000 + "<|endoftext|> b"
+    assert token_ids(text, os.environ["TOKENIZER_DIR"]) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_sequences_hold_every_token_once(documents, tokenizer):
     rng = random.Random(0)
     words = ["naïve", "the", "<|endoftext|>", "x1", " ", "it's", "日本語", "\r\n", "a  b", "🙂", "don't", "1234"]
     rows = [(i, " ".join(rng.choice(words) for _ in range(rng.choice([0, 1, 5, 90, 700, 3000])))) for i in range(60)]
-    rows += [(100, None), (101, ""), (102, "a" * 5000), (103, " " * 999), (None, "null id")]
+    rows += [(100, None), (101, ""), (102, "a" * 5000), (103, " " * 999), (104, "\n" * 1_000_000), (None, "null id")]
     got = pack_documents(documents(rows), os.environ["TOKENIZER_DIR"], 256, 4096).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in got:
