@@ -129,6 +129,10 @@ class Triage:
 
     @cached_property
     def feedback(self) -> DataFrame:
+        """All items of the runs, stored, since the limit looks at their keys before it takes the items."""
+        return store(self._feedback(), "feedback")
+
+    def _feedback(self) -> DataFrame:
         if set(self.channels) == set(CHANNELS):
             i = self.inputs
             return feedback_union(i.playstore_pages, i.appstore_pages, i.tweet_pages, self.runs)

@@ -21,8 +21,6 @@ TICKET_SCHEMA = (
     "tags ARRAY<STRUCT<id: STRING>>, owned_by ARRAY<STRING>, applies_to_part STRING"
 )
 LOG_SCHEMA = "item_id STRING, object_id STRING, body STRING, expires_at TIMESTAMP, run_id BIGINT"
-#: A run's notices spread over so many tasks and files.
-LOG_FILES_PER_RUN = 16
 REPORT_SCHEMA = "position INT, section STRING, body STRING, run_id BIGINT"
 
 
@@ -65,27 +63,18 @@ def write_tickets(tickets: DataFrame, table_path: str, existing: DataFrame | Non
     return spark.read.schema(TICKET_SCHEMA).parquet(f"{table_path}/{batch}")
 
 
-def write_partitioned_by_run(rows: DataFrame, table_path: str, schema: str, files_per_run: int = 1,
-                             key: str | None = None) -> None:
+def write_partitioned_by_run(rows: DataFrame, table_path: str, schema: str) -> None:
     """Overwrite exactly the ``run_id`` partitions present in ``rows``; others stay.
 
-    Rows are first clustered by run, so each run's partition gets at most
-    ``files_per_run`` files (its rows spread by a hash of ``key``) instead of
-    one file per task that happened to hold some of its rows. A table that
-    does not exist yet is simply appended to, which skips the staging and
-    renaming that replacing partitions needs.
+    Rows are first clustered by run, so that a run's partition gets one file in
+    place of one for each task that happened to hold some of its rows. Only a run
+    that is too large for a task is split. A table that does not exist yet is
+    simply appended to, which skips the staging and renaming that replacing
+    partitions needs.
     """
     cols = [c.split()[0] for c in schema.split(", ")]
     spark = rows.sparkSession
-    # An explicit count keeps the file writes spread over as many tasks as the
-    # session's shuffle width; coalescing would serialise one file per run in few tasks.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    clustered = rows.select(*cols)
-    if files_per_run > 1 and key:
-        salt = F.pmod(F.xxhash64(F.col(key)), F.lit(files_per_run))
-        clustered = clustered.repartition(parts, F.col("run_id"), salt)
-    else:
-        clustered = clustered.repartition(parts, F.col("run_id"))
+    clustered = rows.select(*cols).hint("rebalance", F.col("run_id"))
     writer = clustered.write.partitionBy("run_id")
     if _path_exists(spark, table_path):
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table_path)
@@ -103,7 +92,7 @@ def write_run_log(entries: DataFrame, table_path: str, runs: DataFrame | None =
     if runs is not None:
         silent = runs.select("run_id").distinct().join(entries.select("run_id").distinct(), "run_id", "left_anti")
         entries = entries.unionByName(silent, allowMissingColumns=True)
-    write_partitioned_by_run(entries, table_path, LOG_SCHEMA, files_per_run=LOG_FILES_PER_RUN, key="item_id")
+    write_partitioned_by_run(entries, table_path, LOG_SCHEMA)
     return read_run_log(entries.sparkSession, table_path)
 
 
