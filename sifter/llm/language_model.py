@@ -1,11 +1,12 @@
 """Perplexity under an interpolated, modified Kneser-Ney model of any order.
 
-Grams (stretches of so many tokens) are counted in buckets of hashed grams, the
-longest first. Each bucket is a sorted hash array that its worker maps into
-memory, and looks up every chunk of documents that asks. What the model needs of
-a shorter gram (how many tokens it follows, and how many follow it once, twice or
-more often) is summed from the distinct grams that are one token longer, and
-looked up in the same way. Each chunk then scores its own texts.
+Grams are stretches of so many tokens. Chunks of documents send their longest
+grams to buckets twice: by all but the last token, where a bucket learns how
+often each follows its context, and by all but the first, where it learns how
+many different tokens stand before the rest. What still shorter grams need is
+summed from the distinct grams that are one token longer. Each bucket is a
+sorted hash array that its worker maps into memory and looks up for every chunk
+that asks. Each chunk then scores its own texts.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +24,8 @@ from pyspark.sql import functions as F
 from sifter.llm.chunks import (SCHEMA, SortedTable, bucket_count, by_bucket, chunked, message_rows, opened, pack,
                                rows_by_chunk, unpack)
 from sifter.llm.folds import fold
-from sifter.llm.rows import split_alike, whole_text
-from sifter.llm.textbytes import LOWER_CASE, WHITE_SPACE, SpanHashes, mixed, slabs, word_spans
+from sifter.llm.rows import shuffles_removed, split_alike, whole_text
+from sifter.llm.textbytes import LOWER_CASE, WHITE_SPACE, mixed, slabs, word_hashes, word_spans
 from sifter.session import store
 
 HELD_OUT_FOLDS, HELD_OUT = 7, 2
@@ -35,7 +37,8 @@ ANSWER, ASK, STATISTICS, TALLY = range(4)
 #: What longer grams say about one: its hash, how often a token follows it, how many do once, twice and more often,
 #: and how many it follows.
 KNOWN = [np.uint64, np.uint64, *[np.uint32] * 4]
-#: What a chunk hears of a gram: how often it occurs, and the same without the hash.
+#: What a chunk hears of a gram: how often it occurs, then of its context if it is one of the longest, else of itself,
+#: what longer grams say.
 ANSWERED = KNOWN
 
 
@@ -48,7 +51,7 @@ class Tokens:
             data = LOWER_CASE[data]
             starts, ends, texts = word_spans(~WHITE_SPACE[data], offsets)
             last = np.searchsorted(texts, np.arange(1, len(offsets)))
-            parts.append(np.insert(SpanHashes(data).of(starts, ends), last, END))
+            parts.append(np.insert(word_hashes(data, starts, ends), last, END))
             owners.append(np.insert(texts, last, np.arange(len(offsets) - 1)) + first)
         self.tokens, self.text = np.concatenate(parts), np.concatenate(owners)
         self.begins = np.flatnonzero(np.r_[True, self.text[1:] != self.text[:-1]])
@@ -56,50 +59,86 @@ class Tokens:
 
     def grams(self, size: int) -> Grams:
         """The distinct grams of a size; before a text stand as many starts as needed."""
-        hashes = last = np.append(self.tokens, START)
-        before = np.zeros(len(hashes), np.uint64)
+        columns = [np.append(self.tokens, START)]
         for _ in range(size - 1):
-            last = hashes
-            before = np.r_[last[-1:], last[:-2], last[-1:]]
-            before[self.begins] = last[-1]
-            hashes = _gram_hashes(before, last)
-        return Grams(hashes, before, last, self.begins)
+            after = columns[0]
+            before = np.r_[START, after[:-2], START]
+            before[self.begins] = START
+            columns.insert(0, before)
+        return Grams(columns, self.begins)
 
 
 class Grams:
-    """Distinct grams in the order of their beginnings, and which of them ends at each token (``at``) and before it (``context``)."""
+    """Distinct grams in the order of their first tokens, and which of them ends at each token (``at``) and before it (``context``)."""
 
-    def __init__(self, hashes: np.ndarray, before: np.ndarray, last: np.ndarray, begins: np.ndarray) -> None:
+    def __init__(self, columns: list[np.ndarray], begins: np.ndarray) -> None:
+        hashes, before, last = _gram_hashes(columns)
         distinct, first, numbers = np.unique(hashes, return_index=True, return_inverse=True)
-        order = np.argsort(before[first], kind="stable")
+        order = np.argsort(columns[0][first], kind="stable")
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
-        self.hashes, self.before, self.last = distinct[order], before[first[order]], last[first[order]]
+        first = first[order]
+        self.hashes, self.before, self.last, self.columns = distinct[order], before[first], last[first], [c[first] for c in columns]
         numbers = place[numbers]
         self.at = numbers[:-1]
         self.context = np.r_[numbers[-1], numbers[:-2]]
         self.context[begins] = numbers[-1]
 
 
-def _gram_hashes(before: np.ndarray, last: np.ndarray) -> np.ndarray:
+def _joined(before: np.ndarray, last: np.ndarray) -> np.ndarray:
     """Hashes of grams, given those of all but their last token and of all but their first."""
     return mixed(mixed(before) + last)
 
 
+def _gram_hashes(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of grams, of all but their last token and of all but their first, given a column of hashes for each token."""
+    if len(columns) == 1:
+        return columns[0], np.zeros_like(columns[0]), columns[0]
+    while len(columns) > 2:
+        columns = [_joined(a, b) for a, b in pairwise(columns)]
+    return _joined(*columns), *columns
+
+
 def _steps(ascending: np.ndarray) -> np.ndarray:
     return np.diff(ascending, prepend=np.uint64(0))
 
 
-def _ask(size: int, order: int, buckets: int):
+class Questions:
+    """Packs grams of a chunk for a bucket: the words in them once, then each gram as numbers of its words."""
+
+    def __init__(self, grams: Grams, seen: np.ndarray) -> None:
+        self.words, numbers = np.unique(np.concatenate(grams.columns), return_inverse=True)
+        self.grams, self.seen = numbers.astype(np.uint32).reshape(len(grams.columns), -1), seen
+
+    def packed(self, at: np.ndarray) -> bytes:
+        grams = np.take(self.grams, at, axis=1)
+        here = np.zeros(len(self.words), bool)
+        here[grams] = True
+        grams = (np.cumsum(here) - 1).astype(np.uint32)[grams]
+        grams[0] = np.diff(grams[0], prepend=np.uint32(0))  # ascending
+        words = pack(_steps(self.words[here]))
+        return len(words).to_bytes(8, "little") + words + pack(*grams, self.seen[at])
+
+    @staticmethod
+    def unpacked(payload: bytes, size: int) -> tuple[list[np.ndarray], np.ndarray]:
+        """A column of hashes for each token of the grams, and how often each gram was seen."""
+        start = 8 + int.from_bytes(payload[:8], "little")
+        words = np.cumsum(unpack(payload[8:start], np.uint64)[0])
+        *grams, seen = unpack(payload[start:], *[np.uint32] * (size + 1))
+        grams[0] = np.cumsum(grams[0], dtype=np.uint32)
+        return [words[g] for g in grams], seen
+
+
+def _ask(size: int, buckets: int, by: str):
+    """Sends each chunk's grams to buckets by their hash (``hashes``), that of their context (``before``) or of their end (``last``)."""
+
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, batch in chunked(batches):
             tokens = Tokens(batch)
             grams = tokens.grams(size)
-            seen = np.zeros(len(grams.hashes), np.uint32)
-            if size in (1, order):  # between these, only the number of different tokens before a gram counts
-                seen = np.bincount(grams.at[tokens.training], minlength=len(seen)).astype(np.uint32)
-            yield message_rows([(ASK, b, chunk, pack(_steps(grams.before[at]), grams.last[at], seen[at]))
-                                for b, at in by_bucket(grams.hashes % np.uint64(buckets))])
+            seen = np.bincount(grams.at[tokens.training], minlength=len(grams.hashes)).astype(np.uint32)
+            questions = Questions(grams, seen)
+            yield message_rows([(ASK, b, chunk, questions.packed(at)) for b, at in by_bucket(getattr(grams, by) % np.uint64(buckets))])
 
     return of_partition
 
@@ -119,39 +158,83 @@ def _summed(rows: DataFrame) -> np.ndarray:
     return np.array([r.n for r in sums.collect()] or [0] * 8)
 
 
+def _asked(messages: pa.Table, size: int) -> Iterator[tuple[int, list[np.ndarray], np.ndarray]]:
+    """(chunk, columns of tokens, times seen) of each chunk that asks."""
+    for kind, chunk, payload in zip(*(messages.column(c).to_pylist() for c in ("kind", "chunk", "payload"))):
+        if kind == ASK:
+            yield chunk, *Questions.unpacked(payload, size)
+
+
+def _answer(bucket: int, chunk: int, values: list[np.ndarray]) -> tuple[int, int, int, bytes]:
+    return ANSWER, bucket, chunk, pack(*(v.astype(k) for v, k in zip(values, ANSWERED)))
+
+
+def _by_count(counts: np.ndarray) -> list[np.ndarray]:
+    """Counts, and whether each is one, two, or more."""
+    return [counts, counts == 1, counts == 2, counts >= 3]
+
+
+def _count_longest(size: int):
+    """Answers each chunk how often its longest grams occur, and what follows their contexts. A bucket has all grams of a context."""
+
+    def of_bucket(messages: pa.Table) -> pa.Table:
+        chunks, hashes, contexts, seen = [], [], [], []
+        for chunk, columns, times in _asked(messages, size):
+            whole, before, _ = _gram_hashes(columns)
+            for values, value in zip((chunks, hashes, contexts, seen), (chunk, whole, before, times)):
+                values.append(value)
+        table = SortedTable(np.concatenate(hashes), np.concatenate(seen))
+        counts = np.asarray(table.values[0])
+        followed = SortedTable(np.concatenate(contexts)[table.first], *_by_count(counts))
+        bucket = messages.column("bucket")[0].as_py()
+        rows = [_answer(bucket, chunk, [*table.of(whole), *followed.of(before), np.zeros(len(whole))])
+                for chunk, whole, before in zip(chunks, hashes, contexts)]
+        return pa.Table.from_batches([message_rows(rows + _tally(how_often(counts)))])
+
+    return of_bucket
+
+
 def _count(size: int, order: int, buckets: int):
-    """Answers each chunk with what is known of its grams, and sums up what the distinct ones say about shorter grams."""
-
-    def of_bucket(asked: pa.Table) -> pa.Table:
-        messages = list(zip(*(asked.column(c).to_pylist() for c in ("kind", "bucket", "chunk", "payload"))))
-        chunks, questions = [m[2] for m in messages if m[0] == ASK], []
-        for kind, _, _, payload in messages:
-            if kind == ASK:
-                steps, last, seen = unpack(payload, np.uint64, np.uint64, np.uint32)
-                before = np.cumsum(steps)
-                questions.append((_gram_hashes(before, last) if size > 1 else last, before, last, seen))
-        hashes, before, last, seen = (np.concatenate(x) for x in zip(*questions))
-        told = [unpack(p, *KNOWN) for kind, _, _, p in messages if kind == STATISTICS] or [[np.empty(0, k) for k in KNOWN]]
-        told = [(np.cumsum(steps), *values) for steps, *values in told]
-        statistics = SortedTable(*(np.concatenate(x) for x in zip(*told)))
-        table = SortedTable(hashes, seen)
+    """Answers each chunk with what is known of its grams, and sums up what the distinct ones say about shorter grams.
+
+    Chunks ask for grams just below the longest by those which end in them.
+    """
+
+    def of_bucket(messages: pa.Table) -> pa.Table:
+        chunks, wanted, befores, lasts, seen, longer = [], [], [], [], [], []
+        for chunk, columns, times in _asked(messages, size + (size == order - 1)):
+            if size == order - 1:
+                longer.append(_gram_hashes(columns)[0])
+                columns = columns[1:]
+            for values, value in zip((chunks, wanted, befores, lasts, seen), (chunk, *_gram_hashes(columns), times)):
+                values.append(value)
+        hashes, before, last, times = (np.concatenate(x) for x in (wanted, befores, lasts, seen))
+        table = SortedTable(hashes, times)
+        if size == order - 1:
+            distinct = SortedTable(np.concatenate(longer), times)
+            statistics = SortedTable(hashes[distinct.first], *[np.zeros(len(distinct.first))] * 4, np.asarray(distinct.values[0]) > 0)
+        else:
+            told = [unpack(p, *KNOWN) for kind, p in zip(messages.column("kind").to_pylist(), messages.column("payload"))
+                    if kind == STATISTICS] or [[np.empty(0, k) for k in KNOWN]]
+            told = [(np.cumsum(steps), *values) for steps, *values in told]
+            statistics = SortedTable(*(np.concatenate(x) for x in zip(*told)))
+        bucket = messages.column("bucket")[0].as_py()
         rows = []
-        for chunk, (wanted, *_) in zip(chunks, questions):
-            values = [*table.of(wanted), *statistics.of(wanted)]
-            rows.append((ANSWER, messages[0][1], chunk, pack(*(v.astype(k) for v, k in zip(values, ANSWERED)))))
+        for chunk, asked in zip(chunks, wanted):
+            asked = np.unique(asked)
+            rows.append(_answer(bucket, chunk, [*table.of(asked), *statistics.of(asked)]))
 
-        known = np.asarray(table.values[0])
-        counts = known if size == order else statistics.of(table.hashes)[-1]
+        known, counts = np.asarray(table.values[0]), statistics.of(table.hashes)[-1]
         rows += _tally(np.r_[how_often(counts), known.sum(), np.count_nonzero(known), counts.sum()])
         if size > 1:
             learnt = counts > 0
             before, last, counts = before[table.first[learnt]], last[table.first[learnt]], counts[learnt]
             none = np.zeros(len(counts), np.int64)
-            shorter = SortedTable(np.concatenate([before, last]), *(np.concatenate(x) for x in (
-                (counts, none), (counts == 1, none), (counts == 2, none), (counts >= 3, none), (none, none + 1))))
-            for bucket, at in by_bucket(shorter.hashes % np.uint64(buckets)):
+            shorter = SortedTable(np.concatenate([before, last]), *(np.concatenate([v, none]) for v in _by_count(counts)),
+                                  np.concatenate([none, none + 1]))
+            for target, at in by_bucket(shorter.hashes % np.uint64(buckets)):
                 values = [_steps(shorter.hashes[at]), *(v[at] for v in shorter.values)]
-                rows.append((STATISTICS, bucket, -1, pack(*(v.astype(k) for v, k in zip(values, KNOWN)))))
+                rows.append((STATISTICS, target, -1, pack(*(v.astype(k) for v, k in zip(values, KNOWN)))))
         return pa.Table.from_batches([message_rows(rows)])
 
     return of_bucket
@@ -195,9 +278,14 @@ def _score(totals: Totals, buckets: int):
         for size in range(1, order + 1):
             grams = tokens.grams(size)
             known = np.zeros((len(ANSWERED), len(grams.hashes)), np.int64)
-            for bucket, at in by_bucket(grams.hashes % np.uint64(buckets)):
+            for bucket, at in by_bucket((grams.before if size == order else grams.hashes) % np.uint64(buckets)):
+                if size < order:
+                    at = at[np.argsort(grams.hashes[at])]
                 known[:, at] = unpack(payloads[size, bucket], *ANSWERED)
             count, followed, once, twice, often, follows = known
+            left = np.stack([once, twice, often], axis=1) @ totals.discounts[min(size, order - 1)][1:]
+            if size == order:
+                total, spare = followed[grams.at], left[grams.at]
             if size == 1:
                 seen = count[grams.at]
                 share = totals.follow_share(follows)[grams.at]
@@ -205,9 +293,7 @@ def _score(totals: Totals, buckets: int):
                 uses = (count if size == order else follows)[grams.at]
                 kept = uses - totals.discounts[size - 1][np.minimum(uses, 3)]
                 share = np.where(total > 0, (kept + spare * share) / np.maximum(total, 1), share)
-            if size < order:
-                total = followed[grams.context]
-                spare = (np.stack([once, twice, often], axis=1) @ totals.discounts[size][1:])[grams.context]
+            total, spare = followed[grams.context], left[grams.context]
 
         sums = lambda values: np.add.reduceat(values, tokens.begins)
         n_tokens = sums(np.ones(len(seen), np.int64))
@@ -239,11 +325,16 @@ def score_texts(docs: DataFrame, training: Column, order: int = ORDER) -> DataFr
     buckets = bucket_count(spark)
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(training, F.lit(False)).alias("training"), whole_text().alias("text"))
     levels = {}
-    for size in range(order, 0, -1):
-        asked = texts.mapInArrow(_ask(size, order, buckets), SCHEMA)
-        if size < order:
-            asked = asked.union(levels[size + 1].where(f"kind = {STATISTICS}"))
-        levels[size] = store(asked.groupBy("bucket").applyInArrow(_count(size, order, buckets), SCHEMA), f"grams-{size}")
+    with shuffles_removed(spark):
+        for size in range(order, 0, -1):
+            if size == order:
+                asked, answered = texts.mapInArrow(_ask(order, buckets, "before"), SCHEMA), _count_longest(order)
+            else:
+                question = _ask(order, buckets, "last") if size == order - 1 else _ask(size, buckets, "hashes")
+                asked, answered = texts.mapInArrow(question, SCHEMA), _count(size, order, buckets)
+                if size < order - 1:
+                    asked = asked.union(levels[size + 1].where(f"kind = {STATISTICS}"))
+            levels[size] = store(asked.groupBy("bucket").applyInArrow(answered, SCHEMA), f"grams-{size}")
 
     tallies = [_summed(levels[size]) for size in range(1, order + 1)]
     words = tallies[0]

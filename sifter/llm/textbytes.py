@@ -7,9 +7,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 #: Bytes of text that are looked at together; a longer text comes alone.
 SLAB_BYTES = 1 << 20
+#: Spans up to so many bytes are told by sums of powers alone; for longer ones, texts can be made whose sums are equal.
+SHORT_WORD = 64
 BASE = 0x9E3779B97F4A7C15 | 1
 LOWER_CASE = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 WHITE_SPACE = np.array([b == 32 or 9 <= b <= 13 for b in range(256)])
@@ -57,6 +60,14 @@ class SpanHashes:
         return mixed((self.sums[ends] - self.sums[starts]) * self.down[starts])
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of words, also apart for long words made to have equal sums."""
+    hashes = SpanHashes(data).of(starts, ends)
+    for i in np.flatnonzero(ends - starts > SHORT_WORD):
+        hashes[i] = xxhash.xxh3_64_intdigest(data[starts[i]:ends[i]])
+    return hashes
+
+
 def word_spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(starts, ends, text) of the words of a slab: longest runs where ``inside`` holds, none across texts."""
     edges = np.zeros(len(inside) + 1, bool)

@@ -82,3 +82,12 @@ def test_words_whose_hashes_begin_alike_stay_apart():
     tokens.tokens[3] = tokens.tokens[1] ^ np.uint64(1)
     pairs = tokens.grams(2)
     assert len(set(pairs.at)) == 5 and {*tokens.tokens} <= {*pairs.last}
+
+
+def test_long_words_made_to_collide_stay_apart(documents):
+    word = "a"
+    for _ in range(11):  # made up for the test: letters whose weighted sums are equal modulo 2 ** 64
+        word += word.translate(str.maketrans("ab", "ba"))
+    other = word.translate(str.maketrans("ab", "ba"))
+    got = {r.doc_id: r.n_known for r in score_texts(documents([(1, word), (2, other), (3, word)]), F.col("doc_id") == 1).collect()}
+    assert got == {1: 2, 2: 1, 3: 2}
