@@ -95,6 +95,8 @@ def message_rows(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
 
 def by_bucket(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """(bucket, places) of each bucket that occurs, in ascending order."""
+    if len(buckets):
+        buckets = buckets.astype(np.min_scalar_type(buckets.max()))  # small numbers sort faster
     order = np.argsort(buckets, kind="stable")
     found, starts = np.unique(buckets[order], return_index=True)
     for bucket, places in zip(found, np.split(order, starts[1:])):
@@ -119,12 +121,13 @@ class SortedTable:
             return [np.zeros(len(hashes), np.int64) for _ in self.values]
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         there = self.hashes[at] == hashes
-        return [np.where(there, v[at], 0) for v in self.values]
+        return [np.where(there, v[at], 0).astype(np.int64) for v in self.values]
 
 
 def _mapped(values: np.ndarray) -> np.ndarray:
     if not len(values):
         return values
+    values = values.astype(np.min_scalar_type(values.max()))
     with TemporaryFile() as file:  # without a name, so that nothing is left behind
         file.write(values.tobytes())
         file.flush()

@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,33 +58,61 @@ class Tokens:
         self.begins = np.flatnonzero(np.r_[True, self.text[1:] != self.text[:-1]])
         self.training = batch.column("training").to_numpy(zero_copy_only=False)[self.text]
 
+    @cached_property
+    def numbered(self) -> tuple[np.ndarray, np.ndarray]:
+        """A number for each token and for the start of a text, and the hash of each number, ascending."""
+        return pd.factorize(np.append(self.tokens, START), sort=True)
+
     def grams(self, size: int) -> Grams:
         """The distinct grams of a size; before a text stand as many starts as needed."""
-        columns = [np.append(self.tokens, START)]
+        numbers, words = self.numbered
+        columns = [numbers]
         for _ in range(size - 1):
             after = columns[0]
-            before = np.r_[START, after[:-2], START]
-            before[self.begins] = START
+            before = np.r_[after[-1:], after[:-2], after[-1:]]
+            before[self.begins] = after[-1]
             columns.insert(0, before)
-        return Grams(columns, self.begins)
+        return Grams(words, columns, self.begins)
 
 
 class Grams:
     """Distinct grams in the order of their first tokens, and which of them ends at each token (``at``) and before it (``context``)."""
 
-    def __init__(self, columns: list[np.ndarray], begins: np.ndarray) -> None:
-        hashes, before, last = _gram_hashes(columns)
-        distinct, first, numbers = np.unique(hashes, return_index=True, return_inverse=True)
-        order = np.argsort(columns[0][first], kind="stable")
+    def __init__(self, words: np.ndarray, columns: list[np.ndarray], begins: np.ndarray) -> None:
+        hashes, before, last = _gram_hashes([words[c] for c in columns])
+        numbers, distinct = pd.factorize(hashes)
+        first = np.empty(len(distinct), np.int64)
+        first[numbers[::-1]] = np.arange(len(numbers))[::-1]
+        order = np.sort(columns[0][first] << 32 | np.arange(len(first))) & 0xFFFFFFFF
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
         first = first[order]
-        self.hashes, self.before, self.last, self.columns = distinct[order], before[first], last[first], [c[first] for c in columns]
+        self.hashes, self.before, self.last = distinct[order], before[first], last[first]
+        self.words, self.columns = words, np.stack([c[first] for c in columns])
         numbers = place[numbers]
         self.at = numbers[:-1]
         self.context = np.r_[numbers[-1], numbers[:-2]]
         self.context[begins] = numbers[-1]
 
+    def packed(self, at: np.ndarray, seen: np.ndarray) -> bytes:
+        """Some of the grams: the words in them once, then each gram as numbers of its words, and how often it was seen."""
+        grams = np.take(self.columns, at, axis=1)
+        here = np.zeros(len(self.words), bool)
+        here[grams] = True
+        grams = (np.cumsum(here) - 1).astype(np.uint32)[grams]
+        grams[0] = np.diff(grams[0], prepend=np.uint32(0))  # ascending
+        words = pack(_steps(self.words[here]))
+        return len(words).to_bytes(8, "little") + words + pack(*grams, seen[at])
+
+
+def _unpacked(payload: bytes, size: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """What `Grams.packed` packed: a column of hashes for each token of the grams, and how often each gram was seen."""
+    start = 8 + int.from_bytes(payload[:8], "little")
+    words = np.cumsum(unpack(payload[8:start], np.uint64)[0])
+    *grams, seen = unpack(payload[start:], *[np.uint32] * (size + 1))
+    grams[0] = np.cumsum(grams[0], dtype=np.uint32)
+    return [words[g] for g in grams], seen
+
 
 def _joined(before: np.ndarray, last: np.ndarray) -> np.ndarray:
     """Hashes of grams, given those of all but their last token and of all but their first."""
@@ -103,32 +132,6 @@ def _steps(ascending: np.ndarray) -> np.ndarray:
     return np.diff(ascending, prepend=np.uint64(0))
 
 
-class Questions:
-    """Packs grams of a chunk for a bucket: the words in them once, then each gram as numbers of its words."""
-
-    def __init__(self, grams: Grams, seen: np.ndarray) -> None:
-        self.words, numbers = np.unique(np.concatenate(grams.columns), return_inverse=True)
-        self.grams, self.seen = numbers.astype(np.uint32).reshape(len(grams.columns), -1), seen
-
-    def packed(self, at: np.ndarray) -> bytes:
-        grams = np.take(self.grams, at, axis=1)
-        here = np.zeros(len(self.words), bool)
-        here[grams] = True
-        grams = (np.cumsum(here) - 1).astype(np.uint32)[grams]
-        grams[0] = np.diff(grams[0], prepend=np.uint32(0))  # ascending
-        words = pack(_steps(self.words[here]))
-        return len(words).to_bytes(8, "little") + words + pack(*grams, self.seen[at])
-
-    @staticmethod
-    def unpacked(payload: bytes, size: int) -> tuple[list[np.ndarray], np.ndarray]:
-        """A column of hashes for each token of the grams, and how often each gram was seen."""
-        start = 8 + int.from_bytes(payload[:8], "little")
-        words = np.cumsum(unpack(payload[8:start], np.uint64)[0])
-        *grams, seen = unpack(payload[start:], *[np.uint32] * (size + 1))
-        grams[0] = np.cumsum(grams[0], dtype=np.uint32)
-        return [words[g] for g in grams], seen
-
-
 def _ask(size: int, buckets: int, by: str):
     """Sends each chunk's grams to buckets by their hash (``hashes``), that of their context (``before``) or of their end (``last``)."""
 
@@ -137,8 +140,7 @@ def _ask(size: int, buckets: int, by: str):
             tokens = Tokens(batch)
             grams = tokens.grams(size)
             seen = np.bincount(grams.at[tokens.training], minlength=len(grams.hashes)).astype(np.uint32)
-            questions = Questions(grams, seen)
-            yield message_rows([(ASK, b, chunk, questions.packed(at)) for b, at in by_bucket(getattr(grams, by) % np.uint64(buckets))])
+            yield message_rows([(ASK, b, chunk, grams.packed(at, seen)) for b, at in by_bucket(getattr(grams, by) % np.uint64(buckets))])
 
     return of_partition
 
@@ -162,7 +164,7 @@ def _asked(messages: pa.Table, size: int) -> Iterator[tuple[int, list[np.ndarray
     """(chunk, columns of tokens, times seen) of each chunk that asks."""
     for kind, chunk, payload in zip(*(messages.column(c).to_pylist() for c in ("kind", "chunk", "payload"))):
         if kind == ASK:
-            yield chunk, *Questions.unpacked(payload, size)
+            yield chunk, *_unpacked(payload, size)
 
 
 def _answer(bucket: int, chunk: int, values: list[np.ndarray]) -> tuple[int, int, int, bytes]:
