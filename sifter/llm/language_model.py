@@ -83,36 +83,17 @@ class Grams:
         numbers, distinct = pd.factorize(hashes)
         first = np.empty(len(distinct), np.int64)
         first[numbers[::-1]] = np.arange(len(numbers))[::-1]
-        order = np.sort(columns[0][first] << 32 | np.arange(len(first))) & 0xFFFFFFFF
+        order = np.sort(columns[0][first] << 32 | np.arange(len(first))) & 0xFFFFFFFF  # by number, then by place
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
         first = first[order]
         self.hashes, self.before, self.last = distinct[order], before[first], last[first]
-        self.words, self.columns = words, np.stack([c[first] for c in columns])
+        self.tokens = [words[c[first]] for c in columns]
         numbers = place[numbers]
         self.at = numbers[:-1]
         self.context = np.r_[numbers[-1], numbers[:-2]]
         self.context[begins] = numbers[-1]
 
-    def packed(self, at: np.ndarray, seen: np.ndarray) -> bytes:
-        """Some of the grams: the words in them once, then each gram as numbers of its words, and how often it was seen."""
-        grams = np.take(self.columns, at, axis=1)
-        here = np.zeros(len(self.words), bool)
-        here[grams] = True
-        grams = (np.cumsum(here) - 1).astype(np.uint32)[grams]
-        grams[0] = np.diff(grams[0], prepend=np.uint32(0))  # ascending
-        words = pack(_steps(self.words[here]))
-        return len(words).to_bytes(8, "little") + words + pack(*grams, seen[at])
-
-
-def _unpacked(payload: bytes, size: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """What `Grams.packed` packed: a column of hashes for each token of the grams, and how often each gram was seen."""
-    start = 8 + int.from_bytes(payload[:8], "little")
-    words = np.cumsum(unpack(payload[8:start], np.uint64)[0])
-    *grams, seen = unpack(payload[start:], *[np.uint32] * (size + 1))
-    grams[0] = np.cumsum(grams[0], dtype=np.uint32)
-    return [words[g] for g in grams], seen
-
 
 def _joined(before: np.ndarray, last: np.ndarray) -> np.ndarray:
     """Hashes of grams, given those of all but their last token and of all but their first."""
@@ -132,15 +113,40 @@ def _steps(ascending: np.ndarray) -> np.ndarray:
     return np.diff(ascending, prepend=np.uint64(0))
 
 
-def _ask(size: int, buckets: int, by: str):
-    """Sends each chunk's grams to buckets by their hash (``hashes``), that of their context (``before``) or of their end (``last``)."""
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """Half of each token's hash, to tell apart the tokens beside one gram, which has its whole hash."""
+    return (hashes >> np.uint64(32)).astype(np.uint32)
+
+
+def _ask_longest(size: int, buckets: int):
+    """Sends each chunk's longest grams to buckets by their contexts."""
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, batch in chunked(batches):
             tokens = Tokens(batch)
             grams = tokens.grams(size)
             seen = np.bincount(grams.at[tokens.training], minlength=len(grams.hashes)).astype(np.uint32)
-            yield message_rows([(ASK, b, chunk, grams.packed(at, seen)) for b, at in by_bucket(getattr(grams, by) % np.uint64(buckets))])
+            yield message_rows([(ASK, b, chunk, pack(_steps(grams.before[at]), _short(grams.tokens[-1][at]), seen[at]))
+                                for b, at in by_bucket(grams.before % np.uint64(buckets))])
+
+    return of_partition
+
+
+def _ask(size: int, order: int, buckets: int):
+    """Sends each chunk's grams to buckets; those just below the longest once for each token that stands before them."""
+
+    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, batch in chunked(batches):
+            tokens = Tokens(batch)
+            grams = tokens.grams(size + (size == order - 1))
+            seen = np.bincount(grams.at[tokens.training], minlength=len(grams.hashes)).astype(np.uint32)
+            _, before, last = _gram_hashes(grams.tokens[-size:])
+            hashes = grams.last if size == order - 1 else grams.hashes
+            rows = []
+            for b, at in by_bucket(hashes % np.uint64(buckets)):
+                at = at[np.argsort(last[at], kind="stable")]
+                rows.append((ASK, b, chunk, pack(_steps(last[at]), before[at], _short(grams.tokens[0][at]), seen[at])))
+            yield message_rows(rows)
 
     return of_partition
 
@@ -160,11 +166,12 @@ def _summed(rows: DataFrame) -> np.ndarray:
     return np.array([r.n for r in sums.collect()] or [0] * 8)
 
 
-def _asked(messages: pa.Table, size: int) -> Iterator[tuple[int, list[np.ndarray], np.ndarray]]:
-    """(chunk, columns of tokens, times seen) of each chunk that asks."""
+def _asked(messages: pa.Table, *kinds: type) -> Iterator[list]:
+    """The chunk that asks and its columns, of which the first comes as steps."""
     for kind, chunk, payload in zip(*(messages.column(c).to_pylist() for c in ("kind", "chunk", "payload"))):
         if kind == ASK:
-            yield chunk, *_unpacked(payload, size)
+            steps, *values = unpack(payload, np.uint64, *kinds)
+            yield [chunk, np.cumsum(steps), *values]
 
 
 def _answer(bucket: int, chunk: int, values: list[np.ndarray]) -> tuple[int, int, int, bytes]:
@@ -176,15 +183,12 @@ def _by_count(counts: np.ndarray) -> list[np.ndarray]:
     return [counts, counts == 1, counts == 2, counts >= 3]
 
 
-def _count_longest(size: int):
+def _count_longest():
     """Answers each chunk how often its longest grams occur, and what follows their contexts. A bucket has all grams of a context."""
 
     def of_bucket(messages: pa.Table) -> pa.Table:
-        chunks, hashes, contexts, seen = [], [], [], []
-        for chunk, columns, times in _asked(messages, size):
-            whole, before, _ = _gram_hashes(columns)
-            for values, value in zip((chunks, hashes, contexts, seen), (chunk, whole, before, times)):
-                values.append(value)
+        chunks, contexts, tokens, seen = zip(*_asked(messages, np.uint32, np.uint32))
+        hashes = [_joined(context, token.astype(np.uint64)) for context, token in zip(contexts, tokens)]
         table = SortedTable(np.concatenate(hashes), np.concatenate(seen))
         counts = np.asarray(table.values[0])
         followed = SortedTable(np.concatenate(contexts)[table.first], *_by_count(counts))
@@ -199,21 +203,16 @@ def _count_longest(size: int):
 def _count(size: int, order: int, buckets: int):
     """Answers each chunk with what is known of its grams, and sums up what the distinct ones say about shorter grams.
 
-    Chunks ask for grams just below the longest by those which end in them.
+    Chunks ask for a gram just below the longest once for each token before it.
     """
 
     def of_bucket(messages: pa.Table) -> pa.Table:
-        chunks, wanted, befores, lasts, seen, longer = [], [], [], [], [], []
-        for chunk, columns, times in _asked(messages, size + (size == order - 1)):
-            if size == order - 1:
-                longer.append(_gram_hashes(columns)[0])
-                columns = columns[1:]
-            for values, value in zip((chunks, wanted, befores, lasts, seen), (chunk, *_gram_hashes(columns), times)):
-                values.append(value)
-        hashes, before, last, times = (np.concatenate(x) for x in (wanted, befores, lasts, seen))
+        chunks, lasts, befores, firsts, seen = zip(*_asked(messages, np.uint64, np.uint32, np.uint32))
+        wanted = [_joined(before, last) if size > 1 else last for before, last in zip(befores, lasts)]
+        hashes, before, last, first, times = (np.concatenate(x) for x in (wanted, befores, lasts, firsts, seen))
         table = SortedTable(hashes, times)
         if size == order - 1:
-            distinct = SortedTable(np.concatenate(longer), times)
+            distinct = SortedTable(_joined(hashes, first.astype(np.uint64)), times)
             statistics = SortedTable(hashes[distinct.first], *[np.zeros(len(distinct.first))] * 4, np.asarray(distinct.values[0]) > 0)
         else:
             told = [unpack(p, *KNOWN) for kind, p in zip(messages.column("kind").to_pylist(), messages.column("payload"))
@@ -330,10 +329,9 @@ def score_texts(docs: DataFrame, training: Column, order: int = ORDER) -> DataFr
     with shuffles_removed(spark):
         for size in range(order, 0, -1):
             if size == order:
-                asked, answered = texts.mapInArrow(_ask(order, buckets, "before"), SCHEMA), _count_longest(order)
+                asked, answered = texts.mapInArrow(_ask_longest(order, buckets), SCHEMA), _count_longest()
             else:
-                question = _ask(order, buckets, "last") if size == order - 1 else _ask(size, buckets, "hashes")
-                asked, answered = texts.mapInArrow(question, SCHEMA), _count(size, order, buckets)
+                asked, answered = texts.mapInArrow(_ask(size, order, buckets), SCHEMA), _count(size, order, buckets)
                 if size < order - 1:
                     asked = asked.union(levels[size + 1].where(f"kind = {STATISTICS}"))
             levels[size] = store(asked.groupBy("bucket").applyInArrow(answered, SCHEMA), f"grams-{size}")
