@@ -4,8 +4,8 @@ All word pairs of all documents are joined with the word pairs of the licence
 templates. A document that quotes a template from word p on has the template's
 pair t at word p + t: all these matches lie on one diagonal, p. Votes are
 counted per document, template and diagonal; neighbouring diagonals (a word
-added or left out) are merged, and a span counts if it holds enough of the
-template in order.
+added or left out) are merged, and a span counts if it holds enough different
+places of the template.
 """
 
 from __future__ import annotations
@@ -69,19 +69,20 @@ def scan_licenses(docs: DataFrame, phrases: list = PHRASES, notices: list = NOTI
     diagonals = votes.groupBy(
         ROW, "doc_id", "n_words", "template", "label", "phrase", "pairs",
         (F.col("place") - 1 - F.col("at")).alias("diagonal"),
-    ).agg(F.count("*").alias("votes"), F.min("at").alias("from_at"), F.max("at").alias("to_at"))
+    ).agg(F.collect_set("at").alias("places"))
 
     # Neighbouring diagonals of a notice are one span: a gap beyond `drift` starts the next. A phrase has no gaps.
     order = Window.partitionBy(ROW, "template").orderBy("diagonal")
     gap = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order), F.lit(0))
-    share = F.least(F.col("votes"), F.col("to_at") - F.col("from_at") + 1) / F.col("pairs")
+    # A place of the template counts once, however often the span repeats it.
+    places = diagonals.withColumn("span", F.sum((F.col("phrase") | (gap > drift)).cast("int")).over(order)).select(
+        ROW, "doc_id", "n_words", "template", "label", "phrase", "pairs", "span", "diagonal", F.explode_outer("places").alias("at"))
     found = F.col("share") >= F.when(F.col("phrase"), F.lit(1.0)).otherwise(F.lit(coverage))
     spans = (
-        diagonals.withColumn("span", F.sum((F.col("phrase") | (gap > drift)).cast("int")).over(order))
+        places.groupBy(ROW, "doc_id", "n_words", "template", "label", "phrase", "pairs", "span", "at")
+        .agg(F.min("diagonal").alias("start"))
         .groupBy(ROW, "doc_id", "n_words", "template", "label", "phrase", "pairs", "span")
-        .agg(F.sum("votes").alias("votes"), F.min("from_at").alias("from_at"), F.max("to_at").alias("to_at"),
-             F.min("diagonal").alias("start"))
-        .withColumn("share", share)
+        .agg(F.min("start").alias("start"), (F.count("at") / F.first("pairs")).alias("share"))
     )
     place = F.when(found & F.col("phrase"), F.col("start"))
     joined = lambda labels: F.array_join(F.array_sort(labels), ",")

@@ -34,3 +34,10 @@ def test_notices_survive_a_changed_word(documents):
     assert labels[11] == "apache"
     assert labels[12] == ""
     assert scan_licenses(documents([])).count() == 0
+
+
+def test_repeated_parts_of_a_notice_are_not_the_notice(documents):
+    text = "licensed under licensed under licensed under 4 0 4 0 4 0"  # made up for the test
+    got = scan_licenses(documents([(1, text), (2, f"{text}. Licensed under CC BY 4.0.")])).collect()
+    assert {r.doc_id: r.labels for r in got} == {1: "", 2: "cc-by"}
+    assert max(r.score for r in got if r.doc_id == 1) < 0.85
