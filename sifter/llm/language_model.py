@@ -34,6 +34,9 @@ HELD_OUT_FOLDS, HELD_OUT = 7, 2
 END, START = np.uint64(0xE7D1), np.uint64(0x57A27)
 #: Tokens in the longest grams.
 ORDER = 3
+#: Passes over the texts to count what stands before grams just below the longest. Each handles its share of the
+#: buckets and frees their disk, of which this exchange takes the most.
+PASSES = 2
 ANSWER, ASK, STATISTICS, TALLY = range(4)
 #: What longer grams say about one: its hash, how often a token follows it, how many do once, twice and more often,
 #: and how many it follows.
@@ -132,8 +135,11 @@ def _ask_longest(size: int, buckets: int):
     return of_partition
 
 
-def _ask(size: int, order: int, buckets: int):
-    """Sends each chunk's grams to buckets; those just below the longest once for each token that stands before them."""
+def _ask(size: int, order: int, buckets: int, turn: int = 0, turns: int = 1):
+    """Sends each chunk's grams to buckets; those just below the longest once for each token that stands before them.
+
+    Of several turns, each asks its share of the buckets.
+    """
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, batch in chunked(batches):
@@ -142,8 +148,10 @@ def _ask(size: int, order: int, buckets: int):
             seen = np.bincount(grams.at[tokens.training], minlength=len(grams.hashes)).astype(np.uint32)
             _, before, last = _gram_hashes(grams.tokens[-size:])
             hashes = grams.last if size == order - 1 else grams.hashes
-            rows = []
-            for b, at in by_bucket(hashes % np.uint64(buckets)):
+            hashes = hashes % np.uint64(buckets)
+            mine, rows = np.flatnonzero(hashes % np.uint64(turns) == turn), []
+            for b, at in by_bucket(hashes[mine]):
+                at = mine[at]
                 at = at[np.argsort(last[at], kind="stable")]
                 rows.append((ASK, b, chunk, pack(_steps(last[at]), before[at], _short(grams.tokens[0][at]), seen[at])))
             yield message_rows(rows)
@@ -328,13 +336,15 @@ def score_texts(docs: DataFrame, training: Column, order: int = ORDER) -> DataFr
     levels = {}
     with shuffles_removed(spark):
         for size in range(order, 0, -1):
-            if size == order:
-                asked, answered = texts.mapInArrow(_ask_longest(order, buckets), SCHEMA), _count_longest()
-            else:
-                asked, answered = texts.mapInArrow(_ask(size, order, buckets), SCHEMA), _count(size, order, buckets)
+            answered = _count_longest() if size == order else _count(size, order, buckets)
+            turns = PASSES if size == order - 1 else 1
+            parts = []
+            for turn in range(turns):
+                asked = texts.mapInArrow(_ask_longest(order, buckets) if size == order else _ask(size, order, buckets, turn, turns), SCHEMA)
                 if size < order - 1:
                     asked = asked.union(levels[size + 1].where(f"kind = {STATISTICS}"))
-            levels[size] = store(asked.groupBy("bucket").applyInArrow(answered, SCHEMA), f"grams-{size}")
+                parts.append(store(asked.groupBy("bucket").applyInArrow(answered, SCHEMA), f"grams-{size}"))
+            levels[size] = reduce(DataFrame.union, parts)
 
     tallies = [_summed(levels[size]) for size in range(1, order + 1)]
     words = tallies[0]
