@@ -155,3 +155,12 @@ def test_known_summaries_split_a_hot_group_across_chunks(spark, lookback, chunks
         for i, r in enumerate(group):
             earlier = [x[4] for x in group[:i] if x[4] is not None][-lookback:]
             assert got[(run, r[2])] == ("".join(earlier), len(earlier))
+
+
+def _reads_stored_columns(df):
+    return "LogicalRDD" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_positions_come_from_stored_columns(spark):
+    rows, offsets = dedup._positions(_items(spark), ["run_id", "category"], "summary")
+    assert _reads_stored_columns(rows) and _reads_stored_columns(offsets)
