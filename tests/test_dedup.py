@@ -164,3 +164,8 @@ def _reads_stored_columns(df):
 def test_positions_come_from_stored_columns(spark):
     rows, offsets = dedup._positions(_items(spark), ["run_id", "category"], "summary")
     assert _reads_stored_columns(rows) and _reads_stored_columns(offsets)
+
+
+def test_token_sets_are_made_once(spark):
+    reps, members = dedup._representatives(dedup._with_token_sets(_items(spark)))
+    assert _reads_stored_columns(reps) and _reads_stored_columns(members)
