@@ -169,3 +169,10 @@ def test_positions_come_from_stored_columns(spark):
 def test_token_sets_are_made_once(spark):
     reps, members = dedup._representatives(dedup._with_token_sets(_items(spark)))
     assert _reads_stored_columns(reps) and _reads_stored_columns(members)
+
+
+def test_chains_are_followed_over_stored_columns(spark):
+    links = spark.createDataFrame([("r", "a", None), ("r", "b", "a"), ("r", "c", "b")], "run_id string, item_id string, duplicate_of string")
+    roots = dedup.duplicate_group_roots(links)
+    assert _reads_stored_columns(roots)
+    assert sorted(tuple(r) for r in roots.collect()) == [("r", "a", "a", 0, 3), ("r", "b", "a", 1, 3), ("r", "c", "a", 2, 3)]
