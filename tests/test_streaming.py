@@ -35,15 +35,24 @@ def test_event_stream_equals_batch_and_resumes(spark, sf001, tmp_path):
     _land_events_in_order(spark, sf001, landing)
     inputs = TriageInputs.from_folder(spark, sf001)
     out, ckpt = f"{base}/out", f"{base}/ckpt"
-    first = rows_of(triage_event_stream(spark, f"{landing}/*.parquet", inputs, out, ckpt))
+    first = rows_of(triage_event_stream(spark, f"{landing}/*.parquet", inputs, out, ckpt, max_files_per_trigger=1))
     batch = rows_of(q.triage_all_channels(spark, sf001))
     assert first == batch
     tickets_before = spark.read.parquet(f"{out}/tickets").count()
-    again = rows_of(triage_event_stream(spark, f"{landing}/*.parquet", inputs, out, ckpt))
+    again = rows_of(triage_event_stream(spark, f"{landing}/*.parquet", inputs, out, ckpt, max_files_per_trigger=1))
     assert again == batch
     assert spark.read.parquet(f"{out}/tickets").count() == tickets_before
 
 
+def test_files_that_landed_together_are_one_batch_of_events(spark, sf001, tmp_path, monkeypatch):
+    landing, batches = str(tmp_path / "landing"), []
+    os.makedirs(landing)
+    _land_events_in_order(spark, sf001, landing)
+    monkeypatch.setattr("sifter.streaming.jobs.triage_event_batch", lambda df, batch_id, static, out: batches.append(batch_id))
+    triage_event_stream(spark, f"{landing}/*.parquet", None, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert batches == [0]
+
+
 def test_page_stream_equals_feedback_table(spark, sf001):
     stream = q.feedback_stream_ingest(spark, sf001)
     assert rows_of(stream) == rows_of(q.feedback_union(spark, sf001))
