@@ -12,7 +12,7 @@ from sifter.plans import queries as q
 from sifter.plans.triage import TriageInputs
 from sifter.session import scratch_path
 from sifter.sinks.tables import read_run_log
-from sifter.streaming.jobs import issue_alert_stream, triage_event_stream
+from sifter.streaming.jobs import feedback_stream_ingest, issue_alert_stream, triage_event_stream
 from sifter.streaming.state import first_cluster
 from tests.conftest import rows_of
 
@@ -58,6 +58,15 @@ def test_page_stream_equals_feedback_table(spark, sf001):
     assert rows_of(stream) == rows_of(q.feedback_union(spark, sf001))
 
 
+def test_pages_that_landed_together_are_one_batch(spark, sf001, tmp_path):
+    pages = spark.read.parquet(f"{sf001}/tweet_pages.parquet")
+    pages.repartition(3).write.parquet(f"{tmp_path}/pages")
+    feedback_stream_ingest(spark, {"twitter": f"{tmp_path}/pages"}, spark.read.parquet(f"{sf001}/trigger_events.parquet"),
+                           f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    batches = os.listdir(f"{tmp_path}/out/feedback/channel_part=twitter")
+    assert [b for b in batches if b.startswith("batch_id=")] == ["batch_id=0"]
+
+
 def test_a_stop_between_ticket_and_log_writes_recovers(spark, sf001, monkeypatch):
     base = scratch_path(spark, "stream-stop")
     out, ckpt, events = f"{base}/out", f"{base}/ckpt", f"{sf001}/trigger_events.parque[t]"
