@@ -5,7 +5,7 @@ import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Window
+from pyspark.sql import Row, Window
 from pyspark.sql import functions as F
 
 from sifter.plans import queries as q
@@ -13,7 +13,7 @@ from sifter.plans.triage import TriageInputs
 from sifter.session import scratch_path
 from sifter.sinks.tables import read_run_log
 from sifter.streaming.jobs import feedback_stream_ingest, issue_alert_stream, triage_event_stream
-from sifter.streaming.state import first_cluster
+from sifter.streaming.state import ReportClusters, first_cluster
 from tests.conftest import rows_of
 
 
@@ -48,9 +48,9 @@ def test_files_that_landed_together_are_one_batch_of_events(spark, sf001, tmp_pa
     landing, batches = str(tmp_path / "landing"), []
     os.makedirs(landing)
     _land_events_in_order(spark, sf001, landing)
-    monkeypatch.setattr("sifter.streaming.jobs.triage_event_batch", lambda df, batch_id, static, out: batches.append(batch_id))
+    monkeypatch.setattr("sifter.streaming.jobs.triage_event_batch", lambda df, batch_id, static, out: batches.append((batch_id, df.count() > 0)))
     triage_event_stream(spark, f"{landing}/*.parquet", None, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
-    assert batches == [0]
+    assert batches == [(0, True)]
 
 
 def test_page_stream_equals_feedback_table(spark, sf001):
@@ -141,3 +141,29 @@ def test_alerts_do_not_depend_on_how_pages_land(spark, sf001, tmp_path):
 def test_first_cluster():
     assert first_cluster([0, 10, 20, 21, 21, 22], 3, 10) == (21, 3)
     assert first_cluster([0, 10, 20], 2, 10) is None and first_cluster([], 1, 5) is None
+
+
+class _Known(dict):
+    """Map state that can be read as a whole only."""
+
+    def iterator(self):
+        return iter([((key,), (value,)) for key, value in self.items()])
+
+    def updateValue(self, key, value):
+        self[key[0]] = value[0]
+
+
+class _NothingTold:
+    def exists(self):
+        return False
+
+    def update(self, value):
+        self.value = value
+
+
+def test_reports_of_an_issue_are_read_at_once():
+    clusters = ReportClusters(enough=3, within=10)
+    clusters.times, clusters.told = _Known(a=1, b=30), _NothingTold()
+    rows = [Row(report="b", time=4), Row(report="c", time=5), Row(report="a", time=9)]
+    assert [tuple(r) for r in clusters.handleInputRows(("app", "issue"), iter(rows), None)] == [("app", "issue", 5, 3)]
+    assert clusters.times == {"a": 1, "b": 4, "c": 5} and clusters.told.value == (5, 3)
