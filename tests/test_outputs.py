@@ -1,5 +1,8 @@
 """Ticket text, notices, numbers, and idempotent writers."""
 
+import re
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +10,7 @@ from sifter.functions.text import js_number
 from sifter.operators.tickets import feedback_tickets, impact_tickets, run_log_entries
 from sifter.plans import queries as q
 from sifter.session import scratch_path
-from sifter.sinks.tables import LOG_SCHEMA, write_run_log, write_tickets
+from sifter.sinks.tables import LOG_SCHEMA, REPORT_SCHEMA, write_run_log, write_run_report, write_tickets
 
 
 @pytest.mark.parametrize("value,text", [(7.0, "7"), (6.5, "6.5"), (-1.0, "-1"), (0.0, "0"), (0.45, "0.45"),
@@ -81,3 +84,11 @@ def test_run_log_rewrite_replaces_only_its_runs(spark):
     runs = spark.createDataFrame([(1,), (2,)], "run_id bigint")
     log = write_run_log(spark.createDataFrame([("c", "o", "b3", None, 2)], LOG_SCHEMA), path, runs)
     assert [(r.run_id, r.item_id) for r in log.collect()] == [(2, "c")]
+
+
+def test_small_runs_are_written_by_many_tasks_one_file_each(spark, tmp_path):
+    sections = spark.createDataFrame([(i, "section", "text", run) for run in range(40) for i in range(3)], REPORT_SCHEMA)
+    assert write_run_report(sections.repartition(5), f"{tmp_path}/report").count() == 120
+    files = [f.relative_to(tmp_path / "report") for f in Path(tmp_path, "report").rglob("*.parquet")]
+    assert len(files) == len({f.parent for f in files}) == 40
+    assert len({re.match(r"part-(\d+)", f.name)[1] for f in files}) > 3
