@@ -7,7 +7,8 @@ strings with one anchor, and segments meet by anchor. Those whose anchor occurs
 nowhere else can't repeat. The others go, batch by batch, into a family of suffix
 arrays: the strings of a batch are sorted and scanned against all levels, then
 become the lowest level, and levels of equal size merge. Each string is thus
-merged only as often as the family has levels.
+merged only as often as the family has levels. A family holds the strings of a
+few anchors, or of one that has many, and goes before the next one is built.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from sifter.llm.chunks import (SCHEMA, SortedTable, bucket_count, by_bucket, chunked, message_rows, opened, pack,
                                rows_by_chunk, unpack)
 from sifter.llm.rows import ROW, number_rows, whole_text
-from sifter.llm.textbytes import SpanHashes, mixed, slabs
+from sifter.llm.textbytes import SLAB_BYTES, SpanHashes, mixed, slabs
 from sifter.session import store
 
 MATCH_BYTES, ANCHOR_BYTES = 100, 32
@@ -160,6 +161,38 @@ def _send_segments(buckets: int, length: int, gram: int):
     return of_chunk
 
 
+def _contents(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of segments that stand one after another in ``data``, taken slab by slab to save memory."""
+    hashes, row = np.empty(len(starts), np.uint64), 0
+    while row < len(starts):
+        last = max(row + 1, int(np.searchsorted(ends, starts[row] + SLAB_BYTES, "right")))
+        slab = SpanHashes(data[starts[row]:ends[last - 1]])
+        hashes[row:last] = slab.of(starts[row:last] - starts[row], ends[row:last] - starts[row])
+        row = last
+    return hashes
+
+
+def _batches(order: np.ndarray, anchor: np.ndarray, strings: np.ndarray, size: int) -> Iterator[tuple[SuffixArrays, np.ndarray]]:
+    """(family, segments) of about ``size`` strings or one segment, in which each anchor's segments keep their order.
+
+    Equal strings have equal anchors, so a family is kept only while its last anchor goes on.
+    """
+    by_anchor = np.argsort(anchor, kind="stable")
+    order, anchor, ends = order[by_anchor], anchor[by_anchor], np.cumsum(strings[by_anchor])
+    groups = np.flatnonzero(np.r_[anchor[1:] != anchor[:-1], True][:len(anchor)]) + 1
+    group_ends, row = ends[groups - 1], 0
+    while row < len(order):
+        before = ends[row - 1] if row else 0
+        own, whole = np.searchsorted(groups, row, "right"), np.searchsorted(group_ends, before + size, "right") - 1
+        stop = groups[max(own, whole)]
+        family = SuffixArrays()
+        while row < stop:
+            before = ends[row - 1] if row else 0
+            last = min(stop, max(row + 1, int(np.searchsorted(ends, before + size, "right"))))
+            yield family, order[row:last]
+            row = last
+
+
 def _find_repeats(length: int, batch_strings: int):
     """Tells each chunk which stretches of its texts stand earlier."""
 
@@ -173,7 +206,7 @@ def _find_repeats(length: int, batch_strings: int):
         begin = np.cumsum(more + length) - more - length
 
         # Equal segments need no sorting: all but the first repeat as a whole.
-        content = SpanHashes(data).of(begin, begin + more + length)
+        content = _contents(data, begin, begin + more + length)
         order = np.lexsort((start, row, doc_id))
         _, first = np.unique(content[order], return_index=True)
         own = np.zeros(len(order), bool)
@@ -184,11 +217,7 @@ def _find_repeats(length: int, batch_strings: int):
         order = order[own[order]]
         _, inverse, counts = np.unique(anchor[order], return_inverse=True, return_counts=True)
         order = order[counts[inverse] > 1]
-        family, strings = SuffixArrays(), more[order] + 1
-        cuts = np.searchsorted(np.cumsum(strings), np.arange(batch_strings, strings.sum() + batch_strings, batch_strings)) + 1
-        for batch in np.split(order, cuts[cuts < len(order)]):
-            if not len(batch):
-                continue
+        for family, batch in _batches(order, anchor[order], more[order] + 1, batch_strings):
             size = more[batch] + 1
             owner = np.repeat(batch, size)
             shift = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)

@@ -1,10 +1,13 @@
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from sifter.llm.suffix_index import SuffixArrays, remove_repeats
+from sifter.llm.chunks import message_rows, pack
+from sifter.llm.suffix_index import ASK, BYTES, SuffixArrays, _find_repeats, remove_repeats
 
 RNG = random.Random(11)
 
@@ -57,5 +60,19 @@ def test_levels_grow_geometrically():
     assert sum(sizes) == len(seen) and all(a >= 2 * b for a, b in zip(sizes, sizes[1:]))
 
 
+def test_many_strings_take_little_memory():
+    """Four megabytes of segments, each anchor in two of them."""
+    n, more = 30_000, 40
+    row = np.arange(n)
+    data = np.random.default_rng(3).integers(0, 256, n * (more + 100), np.uint8)
+    places = pack(row, row, np.zeros(n, np.int64), np.full(n, more), (row // 2).astype(np.uint64))
+    sent = pa.Table.from_batches([message_rows([(ASK, 0, 0, places), (BYTES, 0, 0, pack(data))])])
+    tracemalloc.start()
+    _find_repeats(100, 1 << 17)(sent)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 * len(data)
+
+
 def test_no_documents(documents):
     assert remove_repeats(documents([])).count() == 0
