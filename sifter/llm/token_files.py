@@ -15,8 +15,9 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain, count, islice
 from tempfile import TemporaryFile
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,9 @@ from pyspark.sql import functions as F
 from sifter.llm.rows import whole_text
 from sifter.session import scratch_path
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 END_OF_DOCUMENT = 1
 TOKENIZER = "word_bpe_49k.json"
 #: Bytes of text that are encoded together; a longer text comes alone.
@@ -41,6 +45,24 @@ SHARD_SCHEMA = "shard int, name string, width int, documents long, null_ids long
 SCHEMA = "doc_id long, start long, n_tokens long, ids binary"
 
 
+#: How a tokenizer may prepare texts for `WordEncoder` to hand it plain words in pieces.
+NORMALIZERS = ["NFC", "Replace", "Lowercase"]
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: Visible ASCII without the signs that open a contraction or a special token, and the pieces that SPLIT makes of it in lower case.
+PLAIN, PIECES = re.compile("[!-&(-;=-~]+"), re.compile("[a-z]+|[0-9]|[^a-z0-9]+")
+
+
+def takes_pieces(tokenizer: Tokenizer) -> bool:
+    """Whether all that happens to a plain word before its pieces are encoded is lower-casing and SPLIT."""
+    spec = json.loads(tokenizer.to_str())
+    normalizers, splitters = ((spec[key] or {}).get(part, []) for key, part in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers")))
+    return ([n["type"] for n in normalizers] == NORMALIZERS and normalizers[1]["pattern"] == {"Regex": r"\s+"}
+            and [s["type"] for s in splitters] == ["Split", "ByteLevel"] and splitters[0]["pattern"] == {"Regex": SPLIT}
+            and splitters[0]["invert"] and splitters[0]["behavior"] == "Removed"
+            and not splitters[1]["use_regex"] and not splitters[1]["add_prefix_space"]
+            and all(not PLAIN.fullmatch(token["content"]) and "<" in token["content"] for token in spec["added_tokens"]))
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that drops white space, so each distinct word is encoded once and remembered."""
 
@@ -48,6 +70,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.end_id = Tokenizer.from_file(path), end_id
+        self.model, self.plain = self.tokenizer.model, PLAIN.fullmatch if takes_pieces(self.tokenizer) else lambda word: None
         self._forget()
 
     def _forget(self) -> None:
@@ -59,12 +82,17 @@ class WordEncoder:
         if len(self.ids) > KNOWN_IDS:
             self._forget()
         new = [word for word in words if word not in self.known]
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = len(self.ends) - 1
-            self.ids.extend(encoded.ids)
-            self.ends.append(len(self.ids))
+        plain = [word for word in new if self.plain(word)]
+        self._learn(plain, [[token.id for piece in PIECES.findall(word.lower()) for token in self.model.tokenize(piece)] for word in plain])
+        others = [word for word in new if not self.plain(word)]
+        self._learn(others, [encoded.ids for encoded in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)])
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
+    def _learn(self, words: list[str], encoded: list[list[int]]) -> None:
+        self.known.update(zip(words, count(len(self.ends) - 1)))
+        self.ends.extend(islice(accumulate(map(len, encoded), initial=len(self.ids)), 1, None))
+        self.ids.extend(chain.from_iterable(encoded))
+
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """(ids, lengths): the ids of all texts, the end of a document behind each, and how many each text has."""
         split = pc.ascii_split_whitespace(texts)

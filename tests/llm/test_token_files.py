@@ -33,6 +33,14 @@ def test_words_encoded_alone_give_the_ids_of_whole_texts(tokenizer_file, monkeyp
         assert ids.tolist() == sum(expected, []) and lengths.tolist() == list(map(len, expected))
 
 
+def test_plain_words_are_encoded_in_pieces(tokenizer_file):
+    rng, encoder = random.Random(8), word_encoder(tokenizer_file, 1)
+    assert encoder.plain("Word-17,") and not any(map(encoder.plain, ["it's", "<|endoftext|>", "\x00", "é"]))
+    for _ in range(300):
+        text = "".join(rng.choices([*map(chr, range(128)), "the", "ING", "</w>", "<|endoftext|>"], k=40))
+        assert encoder.encode(pa.array([text]))[0].tolist() == whole_ids(tokenizer_file, text)
+
+
 def test_files_hold_all_documents_in_order(spark, documents, tokenizer_file, tmp_path):
     rng = random.Random(0)
     rows = [(i, " ".join(rng.choices(["the", "naïve", "日本語", "it's", "Word,"], k=rng.choice([0, 1, 50, 3000])))) for i in range(-20, 60)]
