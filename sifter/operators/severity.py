@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sifter.operators.scoring import text_tokens
+from sifter.session import store
 
 STEPS = range(10)
 #: One answer in so many is kept back for measuring the error.
@@ -27,9 +28,9 @@ def held_out() -> Column:
     return F.pmod(F.xxhash64("item_id"), F.lit(HOLDOUT)) == 0
 
 
-def _tokens(*more: Column) -> Column:
-    """A text's distinct words, its category, and ``more``."""
-    return F.concat(F.array_distinct(text_tokens(F.col("text"))), F.array(F.concat(F.lit("__category_"), F.coalesce("category", F.lit(""))), *more))
+def _tokens() -> Column:
+    """A text's distinct words and its category."""
+    return F.concat(F.array_distinct(text_tokens(F.col("text"))), F.array(F.concat(F.lit("__category_"), F.coalesce("category", F.lit("")))))
 
 
 @dataclass
@@ -41,10 +42,14 @@ class SeverityModel:
 
     @classmethod
     def fit(cls, answered: DataFrame, num_features: int = 1 << 16, reg: float = 0.1) -> SeverityModel:
-        """Learn from ``answered`` (text, category, severity from 0 to 10)."""
+        """Learn from ``answered`` (text, category, severity from 0 to 10).
+
+        Texts are split into words once and stored, as each step and each pass of the training reads them.
+        """
         hashing = HashingTF(inputCol="_tokens", outputCol="_words", numFeatures=num_features, binary=True)
-        steps = answered.where(F.col("severity").isNotNull()).select("text", "category", "severity", F.explode(F.array(*map(F.lit, STEPS))).alias("_step"))
-        rows = steps.select(_tokens(F.concat(F.lit("__above_"), F.col("_step"))).alias("_tokens"),
+        split = store(answered.where(F.col("severity").isNotNull()).select(_tokens().alias("_tokens"), "severity"), "answered-words")
+        steps = split.select("*", F.explode(F.array(*map(F.lit, STEPS))).alias("_step"))
+        rows = steps.select(F.concat("_tokens", F.array(F.concat(F.lit("__above_"), F.col("_step")))).alias("_tokens"),
                             (F.col("severity") > F.col("_step")).cast("double").alias("label"))
         return cls(hashing, LogisticRegression(featuresCol="_words", regParam=reg, maxIter=50, standardization=False).fit(hashing.transform(rows)))
 

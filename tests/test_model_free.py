@@ -64,6 +64,19 @@ def test_severities_follow_the_answers_learnt_from(spark):
     assert got["annoying"] < 4 < got["broken"] < 8 < got["lost"] <= 10 and 0 <= got[None] <= 10
 
 
+def test_severities_are_learnt_from_one_reading_of_each_text(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def read(text):
+        reads.add(1)
+        return text
+
+    rows = [(f"{word} thing {i}", "bug", float(severity)) for word, severity in {"annoying": 2, "lost": 9}.items() for i in range(20)]
+    SeverityModel.fit(spark.createDataFrame(rows, "text string, category string, severity double").withColumn("text", read("text")))
+    assert reads.value == len(rows)
+
+
 def test_learnt_severities_beat_the_word_list_on_answers_held_out(spark, data_root):
     folder = f"{data_root}/sf0.1"
     learnt = q.severity_from_replies(spark, folder).where(F.col("held_out") & F.col("recorded").isNotNull())
