@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from sifter.llm.chunks import (SCHEMA, SortedTable, bucket_count, by_bucket, chunked, message_rows, opened, pack,
                                rows_by_chunk, unpack)
 from sifter.llm.folds import fold
-from sifter.llm.rows import shuffles_removed, split_alike, whole_text
+from sifter.llm.rows import split_alike, whole_text
 from sifter.llm.textbytes import LOWER_CASE, WHITE_SPACE, mixed, slabs, word_hashes, word_spans
-from sifter.session import store
+from sifter.session import shuffles_removed, store
 
 HELD_OUT_FOLDS, HELD_OUT = 7, 2
 #: Hashes of the end of a text, which is a token, and of its start, which only precedes one.

@@ -1,9 +1,14 @@
 """The triage jobs against their plain-SQL restatement, and their invariants."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
 from sifter.plans import queries as q
+from sifter.plans.jobs import run_triage_job
+from sifter.plans.triage import TriageInputs
+from sifter.session import scratch_path
 from tests.conftest import duck, rows_of, sql_rows
 from tests.expected import EXPECTED_SQL
 
@@ -63,3 +68,18 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
+
+
+def test_a_triage_job_leaves_no_shuffle_files(spark, sf001):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        return {name for name in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in name}
+
+    before = shuffled()
+    run_triage_job(TriageInputs.from_folder(spark, sf001), scratch_path(spark, "triage"), channels=("twitter",))
+    for _ in range(50):  # files go in the background
+        if not shuffled() - before:
+            break
+        time.sleep(0.2)
+    assert not shuffled() - before
